@@ -60,7 +60,7 @@ def rule_columns() -> list[tuple[str, Column]]:
     ]
 
 
-RULE_NAMES = [name for name, _ in rule_columns()]
+RULE_NAMES = ["required", "positive_prices", "price_bounds", "non_negative_volumes", "taker_within_total", "aligned_start", "close_matches"]
 
 
 def with_rule_flags(df: DataFrame) -> DataFrame:
