@@ -1,25 +1,27 @@
 """Silver and gold table maintenance: builds, upserts, incremental gold refresh and compaction.
 
 Tables are folders of Parquet partitioned by symbol, date and hour (gold by
-symbol and bucket date). Rewrites use dynamic partition overwrite and touch only
+width, symbol and bucket date). Rewrites use dynamic partition overwrite and touch only
 partitions whose content changes; the merged rows are checkpointed to the shared
 checkpoint folder first, so a rewrite never reads the files it replaces.
 """
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlelake.functions.timeutil import utc_date_of_ms
-from candlelake.operators.gold import DEFAULT_WIDTHS, rollup
+from candlelake.operators.gold import DEFAULT_WIDTHS, aggregate_bars, assign_buckets
 from candlelake.operators.silver import closed_candles, key_present, silver_candles, upsert
 from candlelake.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, PARTITION_COLUMNS
 from candlelake.session import checkpoint_root
 from candlelake.sources.lake import read_bronze, write_partitioned
 
-GOLD_PARTITIONS = ["symbol", "bucket_date"]
+GOLD_PARTITIONS = ["width", "symbol", "bucket_date"]
 GOLD_TABLE_SCHEMA = T.StructType(GOLD_SCHEMA.fields + [T.StructField("bucket_date", T.StringType())])
 
 
@@ -44,10 +46,13 @@ def upsert_silver(spark: SparkSession, silver_root: str, batch: DataFrame) -> Da
     rows change are rewritten. Repeating a batch changes nothing.
     """
     existing = read_bronze(spark, silver_root)
-    cand = key_present(closed_candles(batch)).select(*BRONZE_COLUMNS)
-    touched = cand.select(*PARTITION_COLUMNS).distinct()
-    before = existing.join(touched, on=[existing[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS], how="left_semi")
-    merged = _checkpointed(upsert(before, cand))
+    cand = key_present(closed_candles(batch)).select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = cand.select(*PARTITION_COLUMNS).distinct()
+        before = existing.join(touched, on=[existing[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS], how="left_semi")
+        merged = _checkpointed(upsert(before, cand))
+    finally:
+        cand.unpersist()
     changed = _checkpointed(merged.subtract(before))
     changed_parts = changed.select(*PARTITION_COLUMNS).distinct()
     rewrite = merged.join(changed_parts, on=[merged[c].eqNullSafe(changed_parts[c]) for c in PARTITION_COLUMNS], how="left_semi")
@@ -55,53 +60,46 @@ def upsert_silver(spark: SparkSession, silver_root: str, batch: DataFrame) -> Da
     return changed
 
 
-def _gold_root(root: str, width: str) -> str:
-    return f"{root}/width={width}"
-
-
 def _with_bucket_date(bars: DataFrame) -> DataFrame:
     return bars.withColumn("bucket_date", utc_date_of_ms(F.col("bucket_start_ms")))
 
 
-def write_gold(bars: DataFrame, gold_root: str, widths: dict[str, int] | None = None, mode: str = "dynamic") -> None:
-    """Write one gold table per width, partitioned by symbol and bucket date."""
-    for width in (widths or DEFAULT_WIDTHS):
-        part = _with_bucket_date(bars.where(F.col("width") == width))
-        writer = part.repartition(*GOLD_PARTITIONS).sortWithinPartitions(*GOLD_PARTITIONS, "bucket_start_ms").write.partitionBy(*GOLD_PARTITIONS)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if mode == "dynamic" else "static").parquet(_gold_root(gold_root, width))
+def _write_gold_rows(rows: DataFrame, gold_root: str, mode: str) -> None:
+    writer = rows.repartition(*GOLD_PARTITIONS).sortWithinPartitions(*GOLD_PARTITIONS, "bucket_start_ms").write.partitionBy(*GOLD_PARTITIONS)
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(gold_root)
+
+
+def write_gold(bars: DataFrame, gold_root: str, mode: str = "dynamic") -> None:
+    """Write the gold tables in one job: one table per width (``<root>/width=<w>``), each partitioned
+    by symbol and bucket date."""
+    _write_gold_rows(_with_bucket_date(bars), gold_root, "dynamic" if mode == "dynamic" else "static")
 
 
 def read_gold(spark: SparkSession, gold_root: str, widths: dict[str, int] | None = None) -> DataFrame:
-    """All gold tables as one DataFrame with the gold columns."""
-    schema = GOLD_TABLE_SCHEMA
-    frames = [spark.read.schema(schema).parquet(_gold_root(gold_root, w)).select(*GOLD_COLUMNS) for w in (widths or DEFAULT_WIDTHS)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Gold bars of the given widths (default all) as one DataFrame with the gold columns."""
+    bars = spark.read.schema(GOLD_TABLE_SCHEMA).parquet(gold_root)
+    if widths:
+        bars = bars.where(F.col("width").isin(*widths))
+    return bars.select(*GOLD_COLUMNS)
 
 
 def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, changed: DataFrame, widths: dict[str, int] | None = None) -> None:
     """Recompute the gold buckets holding changed silver candles, from all of their candles.
 
     Each changed candle maps to one bucket per width; those buckets are rebuilt
-    from the stored silver table and merged into their gold partitions, whose
-    other buckets are carried over unchanged.
+    from the stored silver table, and their gold partitions are rewritten with the
+    other buckets carried over unchanged. All widths are refreshed in one pass.
     """
     widths = widths or DEFAULT_WIDTHS
-    silver = read_bronze(spark, silver_root)
-    for width, width_ms in widths.items():
-        bucket = F.col("kline_start_time_ms") - F.pmod(F.col("kline_start_time_ms"), F.lit(width_ms))
-        buckets = changed.where(F.col("interval") == "1m").select("symbol", bucket.alias("bucket_start_ms")).distinct()
-        members = silver.withColumn("bucket_start_ms", bucket).join(buckets, on=["symbol", "bucket_start_ms"], how="left_semi").drop("bucket_start_ms")
-        fresh = _with_bucket_date(rollup(members, {width: width_ms}))
-        root = _gold_root(gold_root, width)
-        stored = spark.read.schema(GOLD_TABLE_SCHEMA).parquet(root)
-        parts = fresh.select(*GOLD_PARTITIONS).distinct()
-        kept = stored.join(parts, on=GOLD_PARTITIONS, how="left_semi").join(fresh.select("symbol", "bucket_start_ms"), on=["symbol", "bucket_start_ms"], how="left_anti")
-        merged = _checkpointed(kept.unionByName(fresh.select(*kept.columns)))
-        writer = merged.repartition(*GOLD_PARTITIONS).sortWithinPartitions(*GOLD_PARTITIONS, "bucket_start_ms").write.partitionBy(*GOLD_PARTITIONS)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    keys = ["symbol", "width", "bucket_start_ms"]
+    buckets = assign_buckets(changed, widths).select(*keys).distinct()
+    members = assign_buckets(read_bronze(spark, silver_root), widths).join(buckets, on=keys, how="left_semi")
+    fresh = _with_bucket_date(aggregate_bars(members))
+    stored = spark.read.schema(GOLD_TABLE_SCHEMA).parquet(gold_root)
+    parts = fresh.select(*GOLD_PARTITIONS).distinct()
+    kept = stored.join(parts, on=GOLD_PARTITIONS, how="left_semi").join(fresh.select(*keys), on=keys, how="left_anti")
+    merged = _checkpointed(kept.unionByName(fresh.select(*kept.columns)))
+    _write_gold_rows(merged, gold_root, "dynamic")
 
 
 def compact(spark: SparkSession, root: str) -> str:

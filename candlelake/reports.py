@@ -15,7 +15,6 @@ from candlelake.functions.jsonparse import json_object
 from candlelake.functions.timeutil import MS_PER_MINUTE
 from candlelake.operators import candles, feed, fx, landing, quality, series, silver, summary
 from candlelake.operators.flatten import LINE_STATUS, bronze_rows
-from candlelake.operators.gold import rollup
 from candlelake.plans import requests as req
 from candlelake.plans.bronze_load import previous_hour_loads, replay_end_state
 from candlelake.schemas import BRONZE_COLUMNS
@@ -231,11 +230,6 @@ def backfill_discrepancies(spark, tables_dir):
     return candles.backfill_discrepancies(_silver(spark, tables_dir), read_table(spark, tables_dir, "supplied_klines"))
 
 
-def gold_rollup_report(spark, tables_dir):
-    """Gold bars of silver built from the bronze history, all widths in one DataFrame."""
-    return rollup(_silver(spark, tables_dir))
-
-
 # Feed messages ------------------------------------------------------------------
 
 def envelope_wrap(spark, tables_dir, source_system: str = feed.DEFAULT_SOURCE_SYSTEM):
