@@ -1,0 +1,120 @@
+"""The collector's file layout: flush batches of each stream and the folder each lands in.
+
+A collector buffers the messages of one stream and writes the buffer as one file
+when at least ``flush_seconds`` have passed since its last flush (checked after
+each message), when no message arrives for ``silence_seconds`` (then it
+reconnects), when a message is not valid JSON (an error, then it reconnects), and
+when its connection changes. A file is filed under the symbol of its first
+record (``UNKNOWN`` when that record has no ``s``, as for the acknowledgement
+that opens each connection) and the UTC date and hour of the flush.
+
+The fold is sequential per stream, so it runs as a stateful streaming operator
+keyed by stream: each micro-batch processes only its own messages and the
+pending buffer and last flush time carry over in checkpointed state.
+"""
+
+import hashlib
+from datetime import datetime, timezone
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from candlelake.functions.jsonparse import json_object, string_field
+
+FLUSH_SECONDS = 300
+SILENCE_SECONDS = 90
+
+STATE = T.StructType(
+    [
+        T.StructField("flush_us", T.LongType()),
+        T.StructField("last_us", T.LongType()),
+        T.StructField("last_conn", T.StringType()),
+        T.StructField("buf_symbol", T.StringType()),
+        T.StructField("buf_first_us", T.LongType()),
+        T.StructField("buf_last_us", T.LongType()),
+        T.StructField("buf_lines", T.LongType()),
+    ]
+)
+OUTPUT = T.StructType(
+    [
+        T.StructField("stream", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("hour", T.StringType()),
+        T.StructField("flush_us", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("first_us", T.LongType()),
+        T.StructField("last_us", T.LongType()),
+    ]
+)
+
+
+def _file(stream: str, symbol: str, flush_us: int, reason: str, first_us: int, last_us: int, lines: int) -> dict:
+    at = datetime.fromtimestamp(flush_us / 1_000_000, tz=timezone.utc)
+    tag = hashlib.md5(f"{stream}|{flush_us}|{first_us}".encode()).hexdigest()
+    return {
+        "stream": stream, "file_name": f"part-{at.strftime('%Y%m%dT%H%M%S')}-{tag}.jsonl", "symbol": symbol,
+        "date": at.strftime("%Y-%m-%d"), "hour": at.strftime("%H"), "flush_us": flush_us, "reason": reason,
+        "lines": lines, "first_us": first_us, "last_us": last_us,
+    }
+
+
+def _collector(flush_seconds: int, silence_seconds: int):
+    flush_us, silence_us = flush_seconds * 1_000_000, silence_seconds * 1_000_000
+
+    def fold(key, batches, state):
+        stream = key[0]
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["us"], kind="stable")
+        s = dict(zip(STATE.names, state.get)) if state.exists else dict.fromkeys(STATE.names)
+        out = []
+
+        def flush(at, reason):
+            if s["buf_lines"]:
+                out.append(_file(stream, s["buf_symbol"], at, reason, s["buf_first_us"], s["buf_last_us"], s["buf_lines"]))
+            s.update(buf_symbol=None, buf_first_us=None, buf_last_us=None, buf_lines=0, flush_us=at)
+
+        for us, conn, valid, symbol in rows[["us", "conn_id", "valid", "symbol"]].itertuples(index=False):
+            us = int(us)
+            if s["last_us"] is None:
+                s["flush_us"], s["buf_lines"] = us, 0
+            elif us - s["last_us"] > silence_us:
+                flush(s["last_us"] + silence_us, "message_timeout")
+            elif conn != s["last_conn"]:
+                flush(s["last_us"], "connection_closed")
+            s["last_us"], s["last_conn"] = us, conn
+            if not valid:
+                flush(us, "exception")
+                continue
+            if not s["buf_lines"]:
+                s["buf_symbol"], s["buf_first_us"] = symbol, us
+            s["buf_lines"] += 1
+            s["buf_last_us"] = us
+            if us - s["flush_us"] >= flush_us:
+                flush(us, "time_interval")
+        state.update(tuple(s[n] for n in STATE.names))
+        if out:
+            yield pd.DataFrame(out, columns=OUTPUT.names)
+
+    return fold
+
+
+def flush_batches(feed: DataFrame, flush_seconds: int = FLUSH_SECONDS, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Streaming DataFrame of landed files: stream, file name, symbol, date, hour, flush time and reason, lines."""
+    v = json_object("message")
+    messages = feed.where(F.col("stream").isNotNull() & F.col("recv_time").isNotNull()).select(
+        "stream", "conn_id", F.unix_micros("recv_time").alias("us"), v.isNotNull().alias("valid"),
+        F.coalesce(string_field(v, "$.s"), F.lit("UNKNOWN")).alias("symbol"),
+    )
+    files = messages.groupBy("stream").applyInPandasWithState(
+        _collector(flush_seconds, silence_seconds), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return files.select(
+        "stream", "file_name", "symbol", "date", "hour",
+        F.timestamp_micros("flush_us").alias("flush_time"), "reason", "lines",
+        F.timestamp_micros("first_us").alias("first_recv_time"), F.timestamp_micros("last_us").alias("last_recv_time"),
+    )

@@ -1,0 +1,39 @@
+"""The collector's flush batches against a hand-worked made-up feed."""
+
+from datetime import datetime, timedelta, timezone
+
+from candlelake.schemas import FEED_SCHEMA
+from candlelake.streaming.labelling import flush_batches
+
+T0 = datetime(2026, 3, 2, 11, 58, 0, tzinfo=timezone.utc)
+ACK = '{"result":null,"id":1}'
+MSG = '{"e":"kline","E":1,"s":"ORBUSDK","k":{"t":1}}'
+
+
+def _at(seconds):
+    return T0 + timedelta(seconds=seconds)
+
+
+def test_flush_batches(spark, tmp_path):
+    # Made-up feed of one stream: ack, steady messages, a 100 s silence, a new
+    # connection, a truncated message, then more messages.
+    rows = [("c1", "orbusdk@kline_1m", _at(0), ACK)]
+    rows += [("c1", "orbusdk@kline_1m", _at(s), MSG) for s in range(10, 310, 10)]  # 10..300 s
+    rows += [("c1", "orbusdk@kline_1m", _at(320), MSG)]
+    rows += [("c2", "orbusdk@kline_1m", _at(420), ACK), ("c2", "orbusdk@kline_1m", _at(430), MSG), ("c2", "orbusdk@kline_1m", _at(440), '{"e":"kl')]
+    rows += [("c3", "orbusdk@kline_1m", _at(s), MSG) for s in range(450, 750, 10)]  # 450..740 s
+    inbox = tmp_path / "inbox"
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(inbox))
+    stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(inbox))
+    q = flush_batches(stream).writeStream.option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).format("parquet").start(str(tmp_path / "out"))
+    q.awaitTermination()
+    got = sorted((r.symbol, r.reason, r.lines, r.flush_time.replace(tzinfo=None), r.hour) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    want = sorted(
+        [
+            ("UNKNOWN", "time_interval", 31, datetime(2026, 3, 2, 12, 3, 0), "12"),  # ack + 30 messages, flushed at 300 s
+            ("ORBUSDK", "message_timeout", 1, datetime(2026, 3, 2, 12, 4, 50), "12"),  # the 320 s message, flushed 90 s later
+            ("UNKNOWN", "exception", 2, datetime(2026, 3, 2, 12, 5, 20), "12"),  # ack + one message, then invalid JSON
+            ("ORBUSDK", "time_interval", 30, datetime(2026, 3, 2, 12, 10, 20), "12"),  # 450..740 s, 300 s after the 440 s flush
+        ]
+    )
+    assert got == want
