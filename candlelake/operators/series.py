@@ -15,8 +15,8 @@ def minute_starts(silver: DataFrame) -> DataFrame:
 
 
 def candle_gaps(silver: DataFrame) -> DataFrame:
-    """Every interior run of missing one-minute candles per symbol and interval."""
-    starts = minute_starts(silver).select(*SERIES, "kline_start_time_ms").distinct()
+    """Every interior run of missing one-minute candles per symbol and interval (silver is unique per key)."""
+    starts = minute_starts(silver).select(*SERIES, "kline_start_time_ms")
     prev = previous_value(starts, SERIES, "kline_start_time_ms", MS_PER_DAY, out="_prev")
     gaps = prev.where(F.col("kline_start_time_ms") - F.col("_prev") > MS_PER_MINUTE).select(
         *SERIES,

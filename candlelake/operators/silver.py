@@ -28,12 +28,17 @@ def latest_update_rank() -> list[Column]:
 
 
 def best_per_key(df: DataFrame, rank: list[Column], key: list[str] = CANDLE_KEY, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``key``: the row whose ``rank`` tuple is greatest (NULL lowest), unchanged."""
+    """One row per ``key``: the row whose ``rank`` tuple is greatest (NULL lowest), unchanged.
+
+    Key columns come from the grouping itself, so the result stays hash-partitioned
+    by ``key`` and later joins or groupings on the key need no new shuffle.
+    """
     columns = columns or df.columns
     ranked = [c.alias(f"_r{i}") for i, c in enumerate(rank)]
     row = F.struct(*[F.col(c) for c in columns]).alias("_row")
     best = F.max(F.struct(*ranked, row)).alias("_best")
-    return df.groupBy(*key).agg(best).select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    picked = [F.col(c) if c in key else F.col(f"_best._row.{c}").alias(c) for c in columns]
+    return df.groupBy(*key).agg(best).select(*picked)
 
 
 def closed_candles(bronze: DataFrame) -> DataFrame:

@@ -45,10 +45,17 @@ def bronze_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _flat(spark, tables_dir).select(*BRONZE_COLUMNS)
 
 
-def bronze_flatten_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines that are not one JSON object, with their file and partition."""
+def bronze_reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines a bronze load cannot use, with their file, landing partition and reason.
+
+    Reasons, first that applies: invalid_json, no_payload, no_kline, no_start, no_symbol.
+    """
     flat = landing.flatten_landed(_raw(spark, tables_dir), with_value=True)
-    return flat.where(F.col(LINE_STATUS) == "invalid_json").select("file_name", "landing_symbol", "landing_date", "landing_hour", "value")
+    classed = flat.withColumn("reason", landing.reject_class())
+    return classed.where(F.col("reason") != "accepted").select(
+        "file_name", F.col("landing_symbol").alias("symbol"), F.col("landing_date").alias("date"),
+        F.col("landing_hour").alias("hour"), "reason", "value",
+    )
 
 
 def json_validity(spark, tables_dir):
