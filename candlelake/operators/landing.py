@@ -192,6 +192,24 @@ def late_landings(raw: DataFrame) -> DataFrame:
     )
 
 
+def rerun_plan(raw: DataFrame, lookahead_hours: int = 1) -> DataFrame:
+    """Candle hours whose updates landed beyond the lookahead of an hourly load.
+
+    Per candle hour (all symbols): the rows a load with ``lookahead_hours`` misses,
+    the symbols they belong to, and the lookahead a rerun needs to include every
+    landed update of that hour.
+    """
+    flat = flatten_landed(raw)
+    rows = flat.where(F.col("symbol").isNotNull() & F.col("kline_start_time_ms").isNotNull())
+    lateness = ((_landing_ms() - floor_to("kline_start_time_ms", MS_PER_HOUR)) / MS_PER_HOUR).cast("int")
+    missed = rows.withColumn("_late_h", lateness).where(F.col("_late_h") > lookahead_hours)
+    return missed.groupBy("date", "hour").agg(
+        F.count(F.lit(1)).alias("missed_rows"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.max("_late_h").alias("lookahead_needed"),
+    )
+
+
 def landing_delays(raw: DataFrame) -> DataFrame:
     """Per symbol and candle hour: delay from candle close to receipt of its closed updates."""
     flat = flatten_landed(raw)

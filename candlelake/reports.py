@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlelake.functions.jsonparse import json_object
 from candlelake.functions.timeutil import MS_PER_MINUTE
 from candlelake.operators import candles, feed, fx, landing, quality, series, silver, summary
-from candlelake.operators.flatten import LINE_STATUS, bronze_rows
+from candlelake.operators.flatten import bronze_rows
 from candlelake.plans import requests as req
 from candlelake.plans.bronze_load import previous_hour_loads, replay_end_state
 from candlelake.schemas import BRONZE_COLUMNS
@@ -102,6 +102,11 @@ def late_landing_report(spark, tables_dir):
     return landing.late_landings(_raw(spark, tables_dir))
 
 
+def bronze_rerun_plan(spark, tables_dir, lookahead_hours: int = 1):
+    """Candle hours an hourly load with one hour of lookahead leaves incomplete, and the lookahead a rerun needs."""
+    return landing.rerun_plan(_raw(spark, tables_dir), lookahead_hours)
+
+
 def landing_delay_by_hour(spark, tables_dir):
     return landing.landing_delays(_raw(spark, tables_dir))
 

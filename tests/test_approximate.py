@@ -69,3 +69,21 @@ def test_heavy_symbols_bounds(spark, data_root):
                 assert abs(got[(date, s)] - c) <= 0.005 * total
             if c < 0.045 * total:
                 assert (date, s) not in got
+
+
+def test_close_quantiles_within_rank_error(spark, data_root):
+    from candlelake.operators.silver import silver_candles
+    from candlelake.sources.tables import read_table
+
+    tables = f"{data_root}/sf0.001"
+    out = reports.approx_close_quantiles(spark, tables).collect()
+    silver = silver_candles(read_table(spark, tables, "bronze_klines")).where(F.col("close_price").isNotNull())
+    closes = {}
+    for r in silver.select("symbol", F.date_format(F.timestamp_millis("kline_start_time_ms"), "yyyy-MM-dd").alias("d"), "close_price").collect():
+        closes.setdefault((r.symbol, r.d), []).append(r.close_price)
+    assert len(out) == len(closes)
+    for r in out:
+        vals = closes[(r.symbol, r.date)]
+        assert r.n == len(vals)
+        for p, got in [(0.05, r.p05), (0.5, r.p50), (0.95, r.p95)]:
+            assert exact_rank_ok(vals, got, p, 0.01)
