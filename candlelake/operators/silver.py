@@ -69,13 +69,16 @@ def backfill(silver: DataFrame, supplied: DataFrame) -> DataFrame:
     return silver.withColumn("origin", F.lit("silver")).unionByName(fill.withColumn("origin", F.lit("supplied")))
 
 
-def upsert(existing: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert(existing: DataFrame, batch: DataFrame, keep_origin: bool = False) -> DataFrame:
     """Merge a batch of bronze updates into silver by candle key.
 
     Candidates are the existing row and the batch's closed updates with a full key;
     the latest-update rank decides and the existing row wins exact ties. Repeating a
-    batch, or splitting it, gives the same table.
+    batch, or splitting it, gives the same table. With ``keep_origin`` the result
+    carries ``_existing`` (1 when the stored row was kept), so rows with 0 are
+    exactly the keys the batch added or changed.
     """
     cand = key_present(closed_candles(batch)).select(*BRONZE_COLUMNS)
     both = existing.select(*BRONZE_COLUMNS).withColumn("_existing", F.lit(1)).unionByName(cand.withColumn("_existing", F.lit(0)))
-    return best_per_key(both, latest_update_rank() + [F.col("_existing")], columns=BRONZE_COLUMNS)
+    columns = BRONZE_COLUMNS + (["_existing"] if keep_origin else [])
+    return best_per_key(both, latest_update_rank() + [F.col("_existing")], columns=columns)

@@ -43,20 +43,21 @@ def upsert_silver(spark: SparkSession, silver_root: str, batch: DataFrame) -> Da
     """Merge a batch of bronze updates into the stored silver table; return the changed rows.
 
     Only partitions that hold batch candidates are read, and only partitions whose
-    rows change are rewritten. Repeating a batch changes nothing.
+    rows change are rewritten. A key changes exactly when a batch row wins it,
+    because the stored row wins exact ties; repeating a batch changes nothing.
     """
     existing = read_bronze(spark, silver_root)
     cand = key_present(closed_candles(batch)).select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = cand.select(*PARTITION_COLUMNS).distinct()
         before = existing.join(touched, on=[existing[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS], how="left_semi")
-        merged = _checkpointed(upsert(before, cand))
+        merged = _checkpointed(upsert(before, cand, keep_origin=True))
     finally:
         cand.unpersist()
-    changed = _checkpointed(merged.subtract(before))
+    changed = merged.where(F.col("_existing") == 0).drop("_existing")
     changed_parts = changed.select(*PARTITION_COLUMNS).distinct()
     rewrite = merged.join(changed_parts, on=[merged[c].eqNullSafe(changed_parts[c]) for c in PARTITION_COLUMNS], how="left_semi")
-    write_partitioned(rewrite, silver_root, mode="dynamic")
+    write_partitioned(rewrite.drop("_existing"), silver_root, mode="dynamic")
     return changed
 
 
