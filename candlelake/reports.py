@@ -155,7 +155,7 @@ def candles_as_of(spark, tables_dir, as_of: datetime | None = None):
     flat = _flat(spark, tables_dir).where(F.col("ingestion_time").isNotNull())
     if as_of is None:
         span = flat.agg(F.min(F.unix_micros("ingestion_time")).alias("lo"), F.max(F.unix_micros("ingestion_time")).alias("hi")).first()
-        mid = (span["lo"] + span["hi"]) // 2
+        mid = 0 if span["lo"] is None else (span["lo"] + span["hi"]) // 2
         as_of_us = mid - mid % (MS_PER_MINUTE * 1000)
     else:
         as_of_us = int(as_of.astimezone(timezone.utc).timestamp() * 1_000_000)
