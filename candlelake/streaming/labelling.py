@@ -54,28 +54,30 @@ OUTPUT = T.StructType(
 )
 
 
-def _file(stream: str, symbol: str, flush_us: int, reason: str, first_us: int, last_us: int, lines: int) -> dict:
-    at = datetime.fromtimestamp(flush_us / 1_000_000, tz=timezone.utc)
-    tag = hashlib.md5(f"{stream}|{flush_us}|{first_us}".encode()).hexdigest()
-    return {
-        "stream": stream, "file_name": f"part-{at.strftime('%Y%m%dT%H%M%S')}-{tag}.jsonl", "symbol": symbol,
-        "date": at.strftime("%Y-%m-%d"), "hour": at.strftime("%H"), "flush_us": flush_us, "reason": reason,
-        "lines": lines, "first_us": first_us, "last_us": last_us,
-    }
-
-
 def _collector(flush_seconds: int, silence_seconds: int):
+    """The per-stream fold; self-contained so it ships to Python workers by value."""
     flush_us, silence_us = flush_seconds * 1_000_000, silence_seconds * 1_000_000
+    state_names = list(STATE.names)
+    output_names = list(OUTPUT.names)
+
+    def file_row(stream, symbol, flush_at, reason, first_us, last_us, lines):
+        at = datetime.fromtimestamp(flush_at / 1_000_000, tz=timezone.utc)
+        tag = hashlib.md5(f"{stream}|{flush_at}|{first_us}".encode()).hexdigest()
+        return {
+            "stream": stream, "file_name": f"part-{at.strftime('%Y%m%dT%H%M%S')}-{tag}.jsonl", "symbol": symbol,
+            "date": at.strftime("%Y-%m-%d"), "hour": at.strftime("%H"), "flush_us": flush_at, "reason": reason,
+            "lines": lines, "first_us": first_us, "last_us": last_us,
+        }
 
     def fold(key, batches, state):
         stream = key[0]
         rows = pd.concat(list(batches), ignore_index=True).sort_values(["us"], kind="stable")
-        s = dict(zip(STATE.names, state.get)) if state.exists else dict.fromkeys(STATE.names)
+        s = dict(zip(state_names, state.get)) if state.exists else dict.fromkeys(state_names)
         out = []
 
         def flush(at, reason):
             if s["buf_lines"]:
-                out.append(_file(stream, s["buf_symbol"], at, reason, s["buf_first_us"], s["buf_last_us"], s["buf_lines"]))
+                out.append(file_row(stream, s["buf_symbol"], at, reason, s["buf_first_us"], s["buf_last_us"], s["buf_lines"]))
             s.update(buf_symbol=None, buf_first_us=None, buf_last_us=None, buf_lines=0, flush_us=at)
 
         for us, conn, valid, symbol in rows[["us", "conn_id", "valid", "symbol"]].itertuples(index=False):
@@ -96,9 +98,9 @@ def _collector(flush_seconds: int, silence_seconds: int):
             s["buf_last_us"] = us
             if us - s["flush_us"] >= flush_us:
                 flush(us, "time_interval")
-        state.update(tuple(s[n] for n in STATE.names))
+        state.update(tuple(s[n] for n in state_names))
         if out:
-            yield pd.DataFrame(out, columns=OUTPUT.names)
+            yield pd.DataFrame(out, columns=output_names)
 
     return fold
 
