@@ -8,8 +8,13 @@ WITH silver AS (
     WHERE is_closed AND symbol IS NOT NULL AND "interval" IS NOT NULL AND kline_start_time_ms IS NOT NULL
   ) WHERE rn = 1
 ),
-w AS (SELECT * FROM (VALUES ('5m', 300000), ('1h', 3600000), ('1d', 86400000)) t(width, width_ms)),
-c AS (SELECT s.*, w.width, s.kline_start_time_ms - s.kline_start_time_ms % w.width_ms AS bucket_start_ms FROM silver s, w WHERE s."interval" = '1m')
+c AS (
+  SELECT *, '5m' AS width, kline_start_time_ms - kline_start_time_ms % 300000 AS bucket_start_ms FROM silver WHERE "interval" = '1m'
+  UNION ALL
+  SELECT *, '1h' AS width, kline_start_time_ms - kline_start_time_ms % 3600000 AS bucket_start_ms FROM silver WHERE "interval" = '1m'
+  UNION ALL
+  SELECT *, '1d' AS width, kline_start_time_ms - kline_start_time_ms % 86400000 AS bucket_start_ms FROM silver WHERE "interval" = '1m'
+)
 SELECT symbol, width, bucket_start_ms, make_timestamptz(bucket_start_ms * 1000) AS bucket_start,
        arg_min_null(open_price, kline_start_time_ms) AS open, max(high_price) AS high, min(low_price) AS low,
        arg_max_null(close_price, kline_start_time_ms) AS close,
