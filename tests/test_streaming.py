@@ -46,3 +46,42 @@ def test_silence_alerts_match_batch_silences(spark, data_root, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "alerts")).collect()))
     want = sorted(map(tuple, silences(spark.read.parquet(source), "stream", "recv_time", 90.0).collect()))
     assert got == want and len(got) > 0
+
+
+def test_feed_landing_restart_lands_only_new_messages(spark, data_root, tmp_path):
+    from candlelake.operators.feed import wrap
+    from candlelake.sources.lake import read_landed_lines
+
+    source = f"{data_root}/sf0.001/feed_messages.parquet"
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(source, inbox / "part-1.parquet")
+    land, rej, ckpt = str(tmp_path / "landing"), str(tmp_path / "rejects"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(inbox))
+        for q in jobs.land_feed(stream, land, rej, ckpt, trigger=DRAIN):
+            q.awaitTermination()
+
+    run()
+    expected = wrap(spark.read.parquet(source)).count()
+    assert read_landed_lines(spark, land).count() == expected
+    run()
+    assert read_landed_lines(spark, land).count() == expected
+    shutil.copy(source, inbox / "part-2.parquet")
+    run()
+    assert read_landed_lines(spark, land).count() == 2 * expected
+    assert spark.read.parquet(rej).count() == 2 * (spark.read.parquet(source).count() - expected)
+
+
+def test_results_do_not_depend_on_case_sensitivity(spark, data_root):
+    from candlelake import reports
+
+    tables = f"{data_root}/sf0.001"
+    base = sorted(map(tuple, reports.bronze_flatten(spark, tables).collect()), key=repr)
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        other = sorted(map(tuple, reports.bronze_flatten(spark, tables).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")
+    assert base == other
