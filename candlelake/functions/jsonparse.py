@@ -10,9 +10,6 @@ read through Spark's variant type, whose field lookup is case-sensitive whatever
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Top-level keys of the landing envelope.
-ENVELOPE_KEYS = ["ingestion_time", "source_system", "stream", "payload"]
-
 # Venue payload keys (case-sensitive) and the bronze column each one fills.
 PAYLOAD_FIELDS = [("e", "event_type"), ("E", "event_time_ms"), ("s", "symbol")]
 KLINE_FIELDS = [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.timeutil import exact_timestamp, utc_date_of_ms, utc_hour_number_of_ms, whole_second_timestamp
+from candlelake.functions.timeutil import exact_timestamp, utc_date_of_ms, utc_hour_number_of_ms, utc_hour_of_ms, whole_second_timestamp
 from candlelake.operators.silver import best_per_key, is_closed_true, key_present, latest_update_rank, silver_candles
 from candlelake.schemas import BRONZE_COLUMNS, CANDLE_KEY, SUM_VOLUME
 
@@ -41,7 +41,8 @@ def backfill_discrepancies(silver: DataFrame, supplied: DataFrame) -> DataFrame:
 
 def taker_buy_ratio(silver: DataFrame) -> DataFrame:
     """Per symbol and candle hour: summed base and taker-buy base volume and their ratio."""
-    sums = silver.groupBy("symbol", "date", "hour").agg(
+    start = F.col("kline_start_time_ms")
+    sums = silver.groupBy("symbol", utc_date_of_ms(start).alias("date"), utc_hour_of_ms(start).alias("hour")).agg(
         F.sum("base_volume").cast(SUM_VOLUME).alias("base_volume"),
         F.sum("taker_buy_base_volume").cast(SUM_VOLUME).alias("taker_buy_base_volume"),
     )

@@ -53,6 +53,16 @@ def test_hour_boundary_rows_survive_any_run_order(spark, raw, tmp_path, order):
     assert result.rejects.count() == 1
 
 
+def test_previous_hour_load_takes_the_hour_before_the_firing(spark, raw, tmp_path, monkeypatch):
+    from candlelake import loads
+
+    monkeypatch.setattr(loads, "read_raw_lines", lambda spark, tables_dir: raw)
+    root = str(tmp_path / "bronze")
+    fired = datetime(2024, 1, 1, 19, 7, tzinfo=timezone.utc)
+    rows = loads.previous_hour_load(spark, "unused", root, fired)
+    assert sorted(r.first_trade_id for r in rows.collect()) == [1, 2]
+
+
 def test_one_file_per_written_partition(spark, raw, tmp_path):
     root = tmp_path / "bronze"
     load_range(raw, str(root), HourRange(T18, T18 + 2 * MS_PER_HOUR))
