@@ -40,3 +40,22 @@ def test_silver_scan_reads_only_needed_columns(spark, data_root):
     plan = plan_of(reports.silver_gap_report(spark, f"{data_root}/sf0.001"))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "open_price" not in schema and "kline_start_time_ms" in schema
+
+
+def test_per_key_reductions_combine_before_the_shuffle(spark, data_root):
+    plan = plan_of(reports.final_candles(spark, f"{data_root}/sf0.001"))
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert "partial_max" in plan[exchange_at:]
+
+
+def test_hot_key_is_reduced_correctly(spark):
+    from candlelake.operators.silver import final_candles
+    from candlelake.schemas import BRONZE_SCHEMA
+
+    # Made-up bronze rows: one candle key received 3,000 times across many partitions.
+    base = {f.name: None for f in BRONZE_SCHEMA.fields}
+    base.update(symbol="HOT", interval="1m", kline_start_time_ms=0, is_closed=False)
+    rows = [tuple({**base, "event_time_ms": i % 1000, "last_trade_id": i}.values()) for i in range(3000)]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA).repartition(16)
+    [best] = final_candles(df).collect()
+    assert best.event_time_ms == 999 and best.last_trade_id == 2999
