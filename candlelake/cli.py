@@ -8,6 +8,7 @@ Examples::
 
     python -m candlelake.cli previous-hour --raw-root ... --bronze-root ... --as-of 2026-03-02T14:07:00+00:00
 
+    python -m candlelake.cli land-feed --messages-dir ... --landing-root ... --rejects-root ... --checkpoint ...
     python -m candlelake.cli silver --bronze-root ... --silver-root ...
     python -m candlelake.cli gold --silver-root ... --gold-root ...
 
@@ -20,10 +21,13 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from candlelake.operators.feed import DEFAULT_SOURCE_SYSTEM
 from candlelake.operators.gold import rollup
 from candlelake.plans.bronze_load import HourRange, load_range
 from candlelake.plans.maintenance import build_silver, write_gold
+from candlelake.schemas import FEED_SCHEMA
 from candlelake.sources.lake import read_bronze, read_landed_lines
+from candlelake.streaming.jobs import land_feed
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("silver", help="build silver from bronze")
     s.add_argument("--bronze-root", required=True)
     s.add_argument("--silver-root", required=True)
+    f = sub.add_parser("land-feed", help="land feed messages arriving as Parquet files as raw JSONL")
+    f.add_argument("--messages-dir", required=True, help="folder receiving files of (conn_id, stream, recv_time, message)")
+    f.add_argument("--landing-root", required=True)
+    f.add_argument("--rejects-root", required=True)
+    f.add_argument("--checkpoint", required=True)
+    f.add_argument("--source-system", default=DEFAULT_SOURCE_SYSTEM)
+    f.add_argument("--once", action="store_true", help="drain the pending files and stop")
     g = sub.add_parser("gold", help="build the gold tables from silver")
     g.add_argument("--silver-root", required=True)
     g.add_argument("--gold-root", required=True)
@@ -67,6 +78,11 @@ def main(argv: list[str] | None = None) -> None:
         build_silver(read_bronze(spark, args.bronze_root), args.silver_root)
     elif args.job == "gold":
         write_gold(rollup(read_bronze(spark, args.silver_root)), args.gold_root)
+    elif args.job == "land-feed":
+        feed = spark.readStream.schema(FEED_SCHEMA).parquet(args.messages_dir)
+        trigger = {"availableNow": True} if args.once else None
+        for query in land_feed(feed, args.landing_root, args.rejects_root, args.checkpoint, args.source_system, trigger):
+            query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -24,3 +24,16 @@ def test_cli_jobs(spark, data_root, tmp_path):
     with pytest.raises(ValueError):
         main(["raw-to-bronze", "--raw-root", "x", "--bronze-root", "y", "--start-date", date, "--start-hour", "5",
               "--end-date", date, "--end-hour", "5"])
+
+
+def test_cli_feed_landing(spark, data_root, tmp_path):
+    from candlelake.sources.lake import read_landed_lines
+
+    inbox = tmp_path / "inbox"
+    read_table(spark, f"{data_root}/sf0.001", "feed_messages").write.parquet(str(inbox))
+    args = ["land-feed", "--messages-dir", str(inbox), "--landing-root", str(tmp_path / "landing"),
+            "--rejects-root", str(tmp_path / "rejects"), "--checkpoint", str(tmp_path / "ckpt"), "--once"]
+    main(args)
+    landed = read_landed_lines(spark, str(tmp_path / "landing")).count()
+    main(args)
+    assert landed > 0 and read_landed_lines(spark, str(tmp_path / "landing")).count() == landed
