@@ -156,3 +156,27 @@ def test_dynamic_overwrite_keeps_other_partitions(spark, data_root, tmp_path):
     write_partitioned(batch.limit(1), root, mode="dynamic")
     back = read_bronze(spark, root)
     assert back.where(F.col("hour") != "01").count() == bronze.where(F.col("hour") != "01").count()
+
+
+def test_coverage_reports_missing_hours_and_all_missing_requests(spark):
+    from candlelake.plans.requests import coverage
+
+    requests = spark.createDataFrame(
+        [
+            (1, "r", "BTCUSDT", "manual", None, "2024-01-01", "18", "2024-01-01", "21"),
+            (2, "r", None, "manual", None, "2024-01-02", "00", "2024-01-02", "02"),
+            (3, "r", "ETHUSDT", "manual", None, "2024-01-01", "18", "2024-01-01", "19"),
+        ],
+        RUN_REQUESTS_SCHEMA,
+    )
+    # Made-up landed partitions: BTCUSDT in hours 18 and 20 only.
+    raw = spark.createDataFrame(
+        [("{}", "f", "BTCUSDT", "2024-01-01", "18"), ("{}", "f", "BTCUSDT", "2024-01-01", "20"), ("{}", "f", "UNKNOWN", "2024-01-01", "19")],
+        "value string, file_name string, symbol string, date string, hour string",
+    )
+    got = {(r.run_id, r.hour_start.hour): (r.found, r.all_missing) for r in coverage(requests, raw).collect()}
+    assert got == {
+        (1, 18): (True, False), (1, 19): (False, False), (1, 20): (True, False),
+        (2, 0): (False, True), (2, 1): (False, True),
+        (3, 18): (False, True),
+    }
