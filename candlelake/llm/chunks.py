@@ -1,6 +1,6 @@
 """Removal of passages that documents share, by content-defined chunks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +108,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*rest, pa.array(text, pa.string()), pa.array(shared, pa.int64()), pa.array(removed, pa.int64())], [*names, "text", "shared_bytes", "removed_bytes"])
 
 
-def remove_shared_passages(docs: DataFrame) -> DataFrame:
+def remove_shared_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Documents without the passages that an earlier place of the corpus holds too.
 
     Texts are cut into chunks where a rolling hash of the content says so, so an
@@ -116,19 +116,21 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
     of them stays, the one whose document has the smallest hash, and the others go
     where they form runs of ``MIN_SPAN`` bytes or more with other shared chunks.
 
-    Returns ``doc_id``, ``text``, ``shared_bytes`` (in runs of chunks that occur
+    Returns ``doc_id``, the columns to ``keep``, ``text``, ``shared_bytes`` (in runs of chunks that occur
     elsewhere, kept or not) and ``removed_bytes``. A NULL text stays NULL, rows that
-    repeat in full count as one document and stay alike, an empty table gives an empty
-    result, and other columns are ignored.
+    repeat in id and text count as one document and stay alike, an empty table gives an
+    empty result, and other columns are ignored.
     """
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("place"))
+    kept = ["doc_id", *keep]
+    rows = docs.select(F.struct(*kept).alias("kept"), F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("place"))
     chunks = rows.filter("text is not null").select("place", "text").mapInArrow(_chunks, "digest long, place long, start int, end int")
-    shared = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("kept")).filter("n > 1").select("digest", "kept")
-    first = (F.col("kept.place") == F.col("place")) & (F.col("kept.start") == F.col("start"))
+    shared = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("stays")).filter("n > 1").select("digest", "stays")
+    first = (F.col("stays.place") == F.col("place")) & (F.col("stays.start") == F.col("start"))
     spans = chunks.join(shared, "digest").select("place", F.struct("start", "end", first.alias("first")).alias("span")).distinct()
     spans = spans.groupBy("place").agg(F.collect_list("span").alias("spans"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(spans, "place", "left").select("doc_id", "text", "spans").mapInArrow(_cut, f"doc_id {kind}, text string, shared_bytes long, removed_bytes long")
+    schema = f"kept {rows.schema['kept'].dataType.simpleString()}, text string, shared_bytes long, removed_bytes long"
+    cut = rows.join(spans, "place", "left").select("kept", "text", "spans").mapInArrow(_cut, schema)
+    return cut.select("kept.*", "text", "shared_bytes", "removed_bytes")
 
 
 def documents_without_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,9 +46,11 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
     """Pieces of sequences that hold every document once, each source in its share of every stretch.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. Documents are dealt by id into
-    lanes of about ``lane_bytes``; a lane serves its sources by deficit round-robin,
-    each with its share of the corpus as quantum, and starts with the deficits that the
-    lanes before it leave, found by a prefix scan over lane totals. The served tokens
+    lanes of about ``lane_bytes``, random samples of the corpus. A lane serves its
+    sources by deficit round-robin with their shares of the lane as quanta, so that they
+    run out together. It starts with what the lanes before it left each source short of
+    its share of the corpus or ahead of it, found by a prefix scan over lane totals, up
+    to one turn: sources left behind go first. The served tokens
     are cut every ``sequence_tokens``; the end of a lane is cut into powers of two, so
     nothing is padded.
 
@@ -71,15 +73,15 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
         supply.select("lane", "source", own.alias("sent"))
         .join(every, "lane")
         .join(shares, F.col("source").eqNullSafe(F.col("name")))
-        .select("lane", "source", "share", (F.col("share") * F.col("all") - F.col("sent")).alias("deficit"))
-        .toDF("lane", "source", "share", "deficit")
+        .select("lane", "source", (F.col("share") * F.col("all") - F.col("sent")).alias("deficit"))
+        .toDF("lane", "source", "deficit")
     )
 
     def fill(key: tuple, lane: pa.Table, state: pa.Table) -> pa.Table:
         words = word_tokenizer(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         names = {s: i for i, s in enumerate(state["source"].to_pylist())}
-        share, deficit = state["share"].to_numpy(), state["deficit"].to_numpy()
+        deficit = state["deficit"].to_numpy()
         ids = [words.encode(x.as_py()) + end for x in lane["text"]]
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         sources = np.array([names[s] for s in lane["source"].to_pylist()], np.int64)
@@ -88,7 +90,8 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
         doc = np.repeat(np.arange(len(sizes)), turns)
         first = TURN_TOKENS * (np.arange(len(doc)) - np.repeat(np.cumsum(turns) - turns, turns))
         part = np.minimum(TURN_TOKENS, sizes[doc] - first)
-        order = serving_order(sources[doc], part, share * sequence_tokens, deficit * per_byte)
+        quanta = np.bincount(sources, sizes, len(names)) * sequence_tokens / sizes.sum()
+        order = serving_order(sources[doc], part, quanta, np.clip(deficit * per_byte, -TURN_TOKENS, TURN_TOKENS))
         stops = np.cumsum(part[order])
         cuts = sequence_cuts(int(stops[-1]), sequence_tokens)
         edges = np.union1d(cuts, stops)

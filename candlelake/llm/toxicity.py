@@ -14,15 +14,15 @@ from candlelake.llm.text import read_table
 
 #: Labelled documents the lexicon and its calibration are learnt from, at most.
 TRAINING_ROWS = 20_000
-#: A term needs this many toxic training documents.
-LEAST_TOXIC = 3
+#: Least log-likelihood ratio (G squared) between a term's toxic documents and chance; about 1 in 3 million.
+LEAST_RATIO = 26.0
 #: Harmless phrases whose words do not count as lexicon terms.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "scum of the pond")
 
 #: Characters that stand in for Latin letters: Cyrillic and Greek lookalikes, digits and signs.
 LOOKALIKES = str.maketrans(
-    "абвгеёзікмнорѕстухցαβεικνοрτυχ0134578@$!|€£",
-    "a6breesikmhopsctyxgabeiknoptuxoieastbasiiel",
+    "авеёзікмнорѕстухαβεικνορτυχ0134578@$€",
+    "abeesikmhopsctyxabeikvoptuxoieastbase",
 )
 WORD = re.compile(r"[^\W_]+")
 
@@ -67,7 +67,7 @@ def features(total: float, length: int) -> list[float]:
     return [float(total > 0), total / (1 + length / 1000), 1.0]
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, least: int = LEAST_TOXIC) -> tuple[dict[str, float], list[float]]:
+def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, least: float = LEAST_RATIO) -> tuple[dict[str, float], list[float]]:
     """Lexicon weights and calibration from at most ``rows`` labelled documents, picked by hashed id.
 
     A term's weight is the log odds of its document counts. Of a word and its beginnings
@@ -85,10 +85,12 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, least:
     toxic, clean = (F.sum(F.when(F.col("toxic") == y, F.col("n")).otherwise(0)) for y in (1, 0))
     odds = F.log((F.col("bad") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (sizes.get(0, 0) + 1))
     counted = texts.mapInArrow(count, "term string, toxic int, n long").groupBy("term").agg(toxic.alias("bad"), clean.alias("good"))
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    ratio = 2 * (F.col("bad") * F.log(F.col("bad") / ((F.col("bad") + F.col("good")) * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / ((F.col("bad") + F.col("good")) * (1 - share)))).otherwise(0))
     # Terms this telling number less than the words of the bounded sample's toxic documents.
-    telling = counted.filter(F.col("bad") >= least).withColumn("weight", odds).filter("weight > 2 and bad > 4 * good").select("term", "weight", "bad").collect()
+    telling = counted.filter("bad > 4 * good").filter(ratio >= least).select("term", odds.alias("weight")).collect() if 0 < share < 1 else []
     weights: dict[str, float] = {}
-    for term, weight, _ in sorted(telling, key=lambda x: (len(x[0]), x[0])):
+    for term, weight in sorted(telling, key=lambda x: (len(x[0]), x[0])):
         if not any(weights.get(term[:n], 0) >= weight - 0.7 for n in range(5, len(term))):
             weights[term] = weight
 
