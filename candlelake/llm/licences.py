@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from candlelake.llm.text import read_table
 
-#: Runs of letters and digits; every character beyond ASCII counts as a letter.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between lower-cased words; every character beyond ASCII counts as a letter.
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words that must stand consecutively, and the label they give.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: Notices found by their words in any order, and the label they give.
@@ -42,6 +42,11 @@ def _templates(texts: dict[str, str], containment: float, exact: bool, counts: d
     return rows
 
 
+def words_of(text: str | Column) -> Column:
+    """Lower-cased words of a text column."""
+    return F.filter(F.split(F.lower(text), BETWEEN), lambda w: w != "")
+
+
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """Every match of a template in the whole texts: ``place`` (row hash), ``label``, ``exact``, ``start`` and ``containment``.
 
@@ -52,8 +57,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     one on, and the block's length, still allow the threshold.
     """
     spark = docs.sparkSession
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
-    texts = docs.filter("text is not null").select(F.xxhash64("doc_id", "text").alias("place"), words.alias("words"))
+    texts = docs.filter("text is not null").select(F.xxhash64("doc_id", "text").alias("place"), words_of("text").alias("words"))
     vocabulary = sorted({w for t in [*phrases, *notices] for w in t.split()})
     tokens = texts.select(F.explode("words").alias("token")).filter(F.col("token").isin(vocabulary))
     counts = dict(tokens.groupBy("token").count().collect())  # as many rows as the templates have words
@@ -91,7 +95,7 @@ def licence_report(docs: DataFrame) -> DataFrame:
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"), F.max(F.when(base, F.col("start"))).alias("last_word"),
         _joined(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"), _joined(F.collect_set("label")).alias("labels"), F.max("containment").alias("score"),
     )
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    n_words = F.size(words_of(F.coalesce("text", F.lit("")))).cast("long")
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("place"), n_words.alias("n_words")).join(found, "place", "left")
     none = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
     return rows.select("doc_id", "n_words", *(F.coalesce(c, F.lit(none[c])).alias(c) if c in none else F.col(c) for c in found.columns[1:]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlelake.llm.text import read_table
 from candlelake.session import checkpoint_root
 
-WORDS = r"[^\x20\x09-\x0D]+"
+SPACES = r"[\x20\x09-\x0D]+"
 #: Weights of the sources in code-point order, repeating, and the mixture's size relative to the corpus.
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -125,7 +125,7 @@ def mix(docs: DataFrame, quotas: dict, seed: int = 0, copies: int = MOST_COPIES)
 
 def sized(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``member`` (its one source) and ``size`` in white-space separated words, 0 for a NULL text."""
-    words = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+    words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), SPACES), lambda w: w != "")).cast("long")
     return docs.select("doc_id", F.array("source").alias("member"), words.alias("size"))
 
 

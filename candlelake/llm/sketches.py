@@ -20,8 +20,9 @@ def shingle_hashes(hashes: str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     The word hashes must be a column of their own, else they are computed again for every shingle.
     """
-    whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.slice(hashes, 1, 0))
-    each = F.transform(F.sequence(F.lit(1), F.size(hashes) - shingle_words + 1), lambda i: F.xxhash64(F.slice(hashes, i, shingle_words)))
+    whole = F.when(F.size(hashes) > 0, F.array(F.xxhash64(*(F.get(hashes, F.lit(k)) for k in range(shingle_words))))).otherwise(F.slice(hashes, 1, 0))
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - shingle_words + 1, F.lit(0)))
+    each = F.transform(firsts, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, shingle_words))))
     return F.when(F.size(hashes) <= shingle_words, whole).otherwise(each)
 
 
@@ -49,12 +50,12 @@ def containment(a: str, b: str) -> Column:
     return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next``: those columns of the next document by descending ``doc_id``; the last one is followed by the first.
+def with_heads(docs: DataFrame) -> DataFrame:
+    """``docs`` in ranges of ``doc_id``, each with a copy (``head``) of the document below it.
 
-    The ids are cut at quantiles into as many ranges as there are shuffle partitions. Each
-    range gets a copy of the document below it, so every document finds its next one in
-    its own range.
+    The ids are cut at quantiles into as many ranges as there are shuffle partitions, so
+    that every document finds the next one by descending id in its own range. The lowest
+    range gets a copy of the highest document.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0] or []
@@ -62,12 +63,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     highest = docs.groupBy(place.alias("range")).agg(F.max("doc_id").alias("doc_id")).filter("doc_id is not null").orderBy("range").collect()
     # One row per range.
     heads = [(highest[i - 1].doc_id, highest[i].range) for i in range(len(highest))]
-    rows = docs.withColumn("range", place).withColumn("head", F.lit(False))
-    if heads:
-        below = docs.sparkSession.createDataFrame(heads, "doc_id long, range int")
-        rows = docs.join(F.broadcast(below), "doc_id").withColumn("head", F.lit(True)).unionByName(rows)
-    order = Window.partitionBy("range").orderBy(F.desc("head"), "doc_id")
-    return rows.withColumn("next", F.lag(F.struct(*columns)).over(order)).filter("not head").drop("range", "head")
+    rows = docs.select("*", place.alias("range"), F.lit(False).alias("head"))
+    if not heads:
+        return rows
+    below = docs.sparkSession.createDataFrame(heads, "doc_id long, range int")
+    return docs.join(F.broadcast(below), "doc_id").withColumn("head", F.lit(True)).unionByName(rows)
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -75,13 +75,14 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     The edited text has its last third replaced by as many characters from the start of
     the next document. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, the fingerprints
-    as joined hex numbers, ``near_edited`` and ``near_next`` (likeness to the edited text
+    as lists of numbers, ``near_edited`` and ``near_next`` (likeness to the edited text
     and to the next document), and ``kept_in_edited`` (containment in the edited text).
     A NULL text counts as empty; an empty table gives an empty result; repeated ids follow
     one another in any order; other columns are ignored.
     """
-    rows = with_sketch(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "sketch")
-    rows = with_next(rows, ["text", "sketch"])
+    rows = with_sketch(with_heads(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))), "text", "sketch")
+    order = Window.partitionBy("range").orderBy(F.desc("head"), "doc_id")
+    rows = rows.withColumn("next", F.lag(F.struct("text", "sketch")).over(order)).filter("not head")
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), third))
@@ -94,7 +95,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def _text(sketch: str) -> Column:
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    return F.array_join(F.col(sketch).cast("array<string>"), " ")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
