@@ -11,8 +11,9 @@ from candlelake.schemas import PRICE, VOLUME
 
 
 def to_long(text: Column) -> Column:
-    """Whole numbers, quoted or not; ``"1.5"`` and junk give NULL."""
-    return text.try_cast("bigint")
+    """Whole numbers in any JSON form (``5``, ``5.0``, ``1e1``), quoted or not; ``1.5`` and junk give NULL."""
+    number = text.try_cast("decimal(38,10)")
+    return F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def to_price(text: Column) -> Column:

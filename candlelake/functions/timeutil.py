@@ -13,12 +13,20 @@ MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 US_PER_SECOND = 1_000_000
 US_PER_DAY = 86_400_000_000
+#: Epoch milliseconds of the years 1 to 9999, which dates as ``yyyy-MM-dd`` can name.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def datable(ms) -> Column:
+    """Epoch milliseconds within the years 1 to 9999; NULL for others."""
+    ms = _col(ms)
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def floor_to(c, width_ms: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_ms`` holding epoch value ``c``."""
     c = _col(c)
@@ -26,25 +34,25 @@ def floor_to(c, width_ms: int) -> Column:
 
 
 def whole_second_timestamp(ms) -> Column:
-    """Instant of epoch milliseconds ``ms`` with the sub-second part dropped (truncation toward zero)."""
-    ms = _col(ms)
+    """Instant of epoch milliseconds ``ms`` with the sub-second part dropped (truncation toward zero); NULL beyond year 9999."""
+    ms = datable(ms)
     return F.timestamp_millis(ms - ms % F.lit(MS_PER_SECOND))
 
 
 def exact_timestamp(ms) -> Column:
-    """Instant of epoch milliseconds ``ms``, milliseconds kept."""
-    return F.timestamp_millis(_col(ms))
+    """Instant of epoch milliseconds ``ms``, milliseconds kept; NULL beyond year 9999."""
+    return F.timestamp_millis(datable(ms))
 
 
 def utc_date_of_ms(ms) -> Column:
-    """UTC calendar date of epoch milliseconds as ``yyyy-MM-dd`` text."""
-    days = (floor_to(ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int")
+    """UTC calendar date of epoch milliseconds as ``yyyy-MM-dd`` text; NULL beyond year 9999."""
+    days = (floor_to(datable(ms), MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days).cast("string")
 
 
 def utc_hour_of_ms(ms) -> Column:
-    """UTC hour of day of epoch milliseconds as two-digit text."""
-    hour = F.floor(F.pmod(_col(ms), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
+    """UTC hour of day of epoch milliseconds as two-digit text; NULL where the date is."""
+    hour = F.floor(F.pmod(datable(ms), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
     return F.lpad(hour.cast("string"), 2, "0")
 
 

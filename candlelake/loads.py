@@ -57,7 +57,7 @@ def raw_hour_range_scan(
     if rng is None:
         first = landed_hour_bounds(raw).start_ms
         rng = HourRange(first, first + 3 * MS_PER_HOUR)
-    return raw.where(F.col("symbol").isin(*symbols) & landing_hours_predicate(rng.hours())).select("value", "file_name", "symbol", "date", "hour")
+    return raw.where(F.col("symbol").isin(*symbols) & landing_hours_predicate(rng.start_ms, rng.end_ms)).select("value", "file_name", "symbol", "date", "hour")
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ checkpoint folder first, so a rewrite never reads the files it replaces.
 """
 
 import uuid
+from datetime import date, timedelta
 
 from pyspark import StorageLevel
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlelake.functions.timeutil import utc_date_of_ms
+from candlelake.functions.timeutil import MS_PER_DAY, utc_date_of_ms
 from candlelake.operators.gold import DEFAULT_WIDTHS, aggregate_bars, assign_buckets
 from candlelake.operators.silver import closed_candles, key_present, silver_candles, upsert
 from candlelake.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, GOLD_SCHEMA, PARTITION_COLUMNS
@@ -39,6 +39,21 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _dates(rows: DataFrame, column: str) -> list[str]:
+    """Distinct dates of a batch: one per calendar day."""
+    return [r[0] for r in rows.select(column).distinct().collect() if r[0] is not None]
+
+
+def _on(column: str, dates: list[str]) -> Column:
+    """Partitions of these dates, and that of rows stored without one; prunes partition folders."""
+    return F.col(column).isin(dates) | F.col(column).isNull()
+
+
+def _days_from(dates: list[str], days: int) -> list[str]:
+    """The given dates and the ``days - 1`` after each of them."""
+    return sorted({(date.fromisoformat(d) + timedelta(i)).isoformat() for d in dates for i in range(days)})
+
+
 def upsert_silver(spark: SparkSession, silver_root: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of bronze updates into the stored silver table; return the changed rows.
 
@@ -46,9 +61,9 @@ def upsert_silver(spark: SparkSession, silver_root: str, batch: DataFrame) -> Da
     rows change are rewritten. A key changes exactly when a batch row wins it,
     because the stored row wins exact ties; repeating a batch changes nothing.
     """
-    existing = read_bronze(spark, silver_root)
     cand = key_present(closed_candles(batch)).select(*BRONZE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        existing = read_bronze(spark, silver_root).where(_on("date", _dates(cand, "date")))
         touched = cand.select(*PARTITION_COLUMNS).distinct()
         before = existing.join(touched, on=[existing[c].eqNullSafe(touched[c]) for c in PARTITION_COLUMNS], how="left_semi")
         merged = _checkpointed(upsert(before, cand, keep_origin=True))
@@ -94,9 +109,12 @@ def refresh_gold(spark: SparkSession, silver_root: str, gold_root: str, changed:
     widths = widths or DEFAULT_WIDTHS
     keys = ["symbol", "width", "bucket_start_ms"]
     buckets = assign_buckets(changed, widths).select(*keys).distinct()
-    members = assign_buckets(read_bronze(spark, silver_root), widths).join(buckets, on=keys, how="left_semi")
+    bucket_dates = _dates(_with_bucket_date(buckets), "bucket_date")
+    days = _days_from(bucket_dates, -(-max(widths.values()) // MS_PER_DAY))
+    silver = read_bronze(spark, silver_root).where(_on("date", days))
+    members = assign_buckets(silver, widths).join(buckets, on=keys, how="left_semi")
     fresh = _with_bucket_date(aggregate_bars(members))
-    stored = spark.read.schema(GOLD_TABLE_SCHEMA).parquet(gold_root)
+    stored = spark.read.schema(GOLD_TABLE_SCHEMA).parquet(gold_root).where(_on("bucket_date", bucket_dates))
     parts = fresh.select(*GOLD_PARTITIONS).distinct()
     kept = stored.join(parts, on=GOLD_PARTITIONS, how="left_semi").join(fresh.select(*keys), on=keys, how="left_anti")
     merged = _checkpointed(kept.unionByName(fresh.select(*kept.columns)))

@@ -15,21 +15,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least the cluster's default parallelism.
-
-    Landed-line tables stored as a few large row groups arrive as a handful of
-    input splits; JSON parsing then runs on a few cores. Below the default
-    parallelism the rows are round-robin repartitioned once; larger inputs keep
-    their scan splits and pay no shuffle.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines (value, file_name, symbol, date, hour), spread for parsing."""
-    return spread(read_table(spark, tables_dir, "raw_kline_lines"))
+    """Landed lines (value, file_name, symbol, date, hour)."""
+    return read_table(spark, tables_dir, "raw_kline_lines")

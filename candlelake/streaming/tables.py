@@ -13,8 +13,11 @@ from candlelake.session import checkpoint_root
 
 
 def create_empty(spark: SparkSession, root: str, schema: T.StructType, partition_cols: list[str]) -> None:
-    """Create an empty partitioned Parquet table so readers and mergers find it."""
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*partition_cols).parquet(root)
+    """Create an empty partitioned Parquet table where there is none, so readers and mergers find it.
+
+    An existing table stays as it is: a restarted stream goes on with it.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_cols).parquet(root)
 
 
 def replace_rows(spark: SparkSession, root: str, updates: DataFrame, key: list[str], partition_cols: list[str]) -> None:

@@ -18,14 +18,14 @@ def plan_of(df) -> str:
 
 def test_range_scan_pushes_partition_predicates(spark, data_root):
     plan = plan_of(loads.raw_hour_range_scan(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [" in plan and "In(hour" in plan and "EqualTo(date" in plan
+    assert "PushedFilters: [" in plan and "GreaterThanOrEqual(date" in plan and "LessThanOrEqual(date" in plan
 
 
 def test_landing_folders_are_pruned(spark, data_root, tmp_path):
     root = str(tmp_path / "landing")
     write_landed_lines(read_table(spark, f"{data_root}/sf0.001", "raw_kline_lines"), root)
     first = HourRange.parse("2026-03-02", "0", "2026-03-02", "2")
-    plan = plan_of(read_landed_lines(spark, root).where(landing_hours_predicate(first.hours())))
+    plan = plan_of(read_landed_lines(spark, root).where(landing_hours_predicate(first.start_ms, first.end_ms)))
     assert "PartitionFilters: [" in plan and "hour" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 

@@ -42,7 +42,7 @@ def test_silence_alerts_match_batch_silences(spark, data_root, tmp_path):
 
     source = f"{data_root}/sf0.01/feed_messages.parquet"
     stream = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "feed_messages.parquet").parquet(f"{data_root}/sf0.01")
-    jobs.silence_stream(stream, str(tmp_path / "alerts"), str(tmp_path / "ckpt"), 90.0, DRAIN).awaitTermination()
+    jobs.silence_stream(stream, str(tmp_path / "extents"), str(tmp_path / "alerts"), str(tmp_path / "ckpt"), 90.0, DRAIN).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "alerts")).collect()))
     want = sorted(map(tuple, silences(spark.read.parquet(source), "stream", "recv_time", 90.0).collect()))
     assert got == want and len(got) > 0
