@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.text import read_table
+from candlelake.session import checkpoint_root
 
 #: Labelled documents that the text model is fitted to, at most, picked by hashed id.
 TRAINING_ROWS = 3_000
@@ -20,6 +21,8 @@ UNKNOWN = "und"
 DECLARED_TRUE = 0.9
 #: Documents by which a host's, an ending's and the whole corpus's languages weigh against the level below.
 SMOOTHING = 20.0
+#: Up to so many hosts, their priors are sent to every task, so the texts need not be shuffled to them.
+BROADCAST_HOSTS = 100_000
 #: Overlapping trigrams count for this share of their log likelihood.
 TEMPER = 0.33
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -74,10 +77,11 @@ def likelihoods(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFra
     return rows.mapInArrow(score, f"{fields}, likelihood array<double>")
 
 
-def _posterior(logs: Column) -> Column:
-    """Probabilities of an array of log weights."""
-    weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
+def _with_posterior(rows: DataFrame, logs: Column) -> DataFrame:
+    """``rows`` with ``p``, the probabilities of an array of log weights."""
+    rows = rows.withColumn("p", logs)
+    rows = rows.withColumn("p", F.zip_with("p", F.array_repeat(F.array_max("p"), F.size("p")), lambda x, top: F.exp(x - top)))
+    return rows.withColumn("p", F.zip_with("p", F.array_repeat(F.aggregate("p", F.lit(0.0), lambda a, x: a + x), F.size("p")), lambda x, total: x / total))
 
 
 def _summed(column: str, n: int) -> Column:
@@ -102,10 +106,11 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     the corpus's. All other columns are kept. An empty text is decided by the other
     evidence, with ``text_language`` ``und``; a text of no known language is ``und``.
     """
+    checkpoint_root(rows.sparkSession)
     names, n = model[0], len(model[0])
     known = F.array(*(F.lit(x) for x in names))
     scored = likelihoods(rows, model)
-    verdicts = scored.select("host", "ending", _posterior(F.col("likelihood")).alias("p"))
+    verdicts = _with_posterior(scored.select("host", "ending", "likelihood"), F.col("likelihood"))
     hosts = verdicts.groupBy("host", "ending").agg(_summed("p", n).alias("sums"), F.count("*").alias("n"))
     hosts = hosts.withColumnsRenamed({"host": "of_host", "ending": "of_ending"})
     endings = hosts.groupBy(F.col("of_ending").alias("up")).agg(_summed("sums", n).alias("up_sums"), F.sum("n").alias("up_n"))
@@ -113,10 +118,13 @@ def identify(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     top = F.transform("all_sums", lambda x: (x + 1.0) / (F.col("all_n") + n))
     endings = endings.join(F.broadcast(corpus)).withColumn("above", _smoothed(F.col("up_sums"), "up_n", top))
     priors = hosts.join(endings, F.col("of_ending").eqNullSafe(F.col("up"))).select("of_host", "of_ending", _smoothed(F.col("sums"), "n", F.col("above")).alias("prior"))
+    priors = priors.checkpoint()
+    if priors.count() <= BROADCAST_HOSTS:
+        priors = F.broadcast(priors)
     declared = F.lower(F.substring_index("declared", "-", 1))
     heard = F.transform(known, lambda x: F.when(~F.array_contains(known, declared) | declared.isNull() | (x == UNKNOWN), 1 / n).when(x == declared, DECLARED_TRUE).otherwise((1 - DECLARED_TRUE) / max(1, n - 2)))
-    logs = F.transform("likelihood", lambda x, i: x + F.log(heard[i]) + F.log(F.col("prior")[i]))
-    fused = scored.join(priors, F.col("host").eqNullSafe(F.col("of_host")) & F.col("ending").eqNullSafe(F.col("of_ending"))).withColumn("p", _posterior(logs))
+    logs = F.zip_with(F.zip_with("likelihood", heard, lambda x, h: x + F.log(h)), "prior", lambda x, h: x + F.log(h))
+    fused = _with_posterior(scored.join(priors, F.col("host").eqNullSafe(F.col("of_host")) & F.col("ending").eqNullSafe(F.col("of_ending"))), logs)
     alone = F.when(F.array_max("likelihood") < 0, _best(known, F.col("likelihood"))).otherwise(UNKNOWN)
     return fused.select(*(F.col(f"`{c}`") for c in rows.columns), _best(known, F.col("p")).alias("language"), F.array_max("p").alias("confidence"), alone.alias("text_language"))
 
