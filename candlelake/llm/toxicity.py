@@ -74,7 +74,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, least:
     only the shortest as telling as the longer ones is kept.
     """
     chosen = labels.filter("toxic is not null").select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.join(chosen, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null")
+    texts = docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
