@@ -30,12 +30,21 @@ def clustered(df: DataFrame, order: list[str] | None = None) -> DataFrame:
     return df.repartition(*PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, *[F.asc_nulls_first(c) for c in order])
 
 
+def refuse_streamed(spark: SparkSession, root: str) -> None:
+    """Raise if a streaming sink keeps its log in ``root``: readers trust that log, so files written beside it break the table."""
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/_spark_metadata")
+    if log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"{root} is written by a stream; give batch loads a folder of their own")
+
+
 def write_partitioned(df: DataFrame, root: str, mode: str = "dynamic", order: list[str] | None = None) -> None:
     """Write Parquet partitioned by symbol, date and hour, one file per partition.
 
     ``mode`` ``"dynamic"`` replaces only the partitions present in ``df``;
-    ``"append"`` adds files; ``"overwrite"`` replaces the whole table.
+    ``"append"`` adds files; ``"overwrite"`` replaces the whole table. A folder that a
+    streaming sink writes is refused.
     """
+    refuse_streamed(df.sparkSession, root)
     writer = clustered(df, order).write.partitionBy(*PARTITION_COLUMNS)
     if mode == "dynamic":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)

@@ -103,3 +103,14 @@ def test_long_range_selects_exactly_its_hours(spark):
     parts = hours.select("ms", F.date_format(F.timestamp_millis("ms"), "yyyy-MM-dd").alias("date"), F.date_format(F.timestamp_millis("ms"), "HH").alias("hour"))
     rng = HourRange.parse("2024-01-01", "05", "2033-06-01", "03")
     assert parts.where(landing_hours_predicate(rng.start_ms, rng.end_ms)).count() == len(rng.hours())
+
+
+def test_batch_load_refuses_a_streamed_folder(spark, tmp_path):
+    landed, bronze = str(tmp_path / "landed"), str(tmp_path / "bronze")
+    raw = _landed(spark, [(_line(_message(0)), "10")])
+    raw.write.parquet(landed)
+    for query in jobs.raw_to_bronze_stream(spark.readStream.schema(raw.schema).parquet(landed), bronze, str(tmp_path / "rejects"), str(tmp_path / "ckpt"), DRAIN):
+        query.awaitTermination()
+    with pytest.raises(ValueError, match="written by a stream"):
+        load_range(raw, bronze, HourRange.parse("2026-03-02", "10", "2026-03-02", "11"))
+    assert spark.read.parquet(bronze).count() == 1
