@@ -38,18 +38,18 @@ def _struct_of_text(keys) -> str:
 def json_object(text) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else NULL.
 
-    ``try_parse_json`` stops at the end of the first value, so two wrapped parses
-    catch trailing content: inside ``[...]`` anything but a closing ``]`` after the
-    object is an error or a second element, and inside ``{"_":...}`` a closing
-    ``]`` is an error.
+    ``try_parse_json`` stops at the end of the first value and ignores what follows.
+    The text is therefore parsed as the first of two array elements, the second being
+    the text's own hash: that one is found in second place only if the text before it
+    is one complete value.
     """
     text = F.col(text) if isinstance(text, str) else text
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"_":'), text, F.lit("}")))
-    first = F.try_variant_get(in_array, "$[0]", "variant")
-    single = in_array.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
+    mark = F.hex(F.xxhash64(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    complete = F.try_variant_get(pair, "$[1]", "string") == mark
     is_object = F.try_variant_get(first, "$", "map<string,variant>").isNotNull()
-    return F.when(single & is_object & as_member.isNotNull(), first)
+    return F.when(complete & is_object, first)
 
 
 def text_fields(v: Column, path: str, fields) -> Column:

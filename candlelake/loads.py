@@ -10,10 +10,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.functions.timeutil import MS_PER_HOUR
+from candlelake.functions.timeutil import MS_PER_HOUR, MS_PER_MINUTE
 from candlelake.operators import gold, quality, silver
+from candlelake.operators.candles import VALUE_COLUMNS
 from candlelake.operators.flatten import bronze_rows
-from candlelake.operators.landing import flatten_landed
+from candlelake.operators.landing import flatten_landed, merged_replicas, reject_class
 from candlelake.plans.bronze_load import HourRange, landed_hour_bounds, landing_hours_predicate, load_range
 from candlelake.plans.maintenance import build_silver, compact, read_gold, refresh_gold, upsert_silver, write_gold
 from candlelake.schemas import BRONZE_COLUMNS, PARTITION_COLUMNS
@@ -80,7 +81,7 @@ def silver_backfill_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one gold table per width from silver of the bronze history; read all back."""
     root = work_dir(spark, "gold")
-    write_gold(gold.rollup(silver.silver_candles(read_table(spark, tables_dir, "bronze_klines"))), root)
+    write_gold(gold.rollup(silver.silver_candles(read_table(spark, tables_dir, "bronze_klines"), VALUE_COLUMNS)), root)
     return read_gold(spark, root)
 
 
@@ -161,3 +162,49 @@ def previous_hour_load(spark: SparkSession, tables_dir: str, bronze_root: str, a
     )
 
 
+def replica_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write what several collectors landed as one bronze history holding each distinct update once; read it back.
+
+    Lines that bronze cannot use go to a rejects table beside it.
+    """
+    root = work_dir(spark, "replica-merge")
+    raw = read_raw_lines(spark, tables_dir)
+    flatten_landed(raw, with_value=True).withColumn("reason", reject_class()).where("reason != 'accepted'").write.parquet(f"{root}/rejects")
+    merged = merged_replicas(flatten_landed(raw))
+    write_partitioned(merged, f"{root}/bronze", mode="overwrite")
+    return spark.read.schema(merged.schema).parquet(f"{root}/bronze").select(*merged.columns)
+
+
+def rolling_day_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 24-hour ticker per symbol and hour, from silver that holds the history and the landed lines."""
+    return gold.trailing_day(silver_upsert(spark, tables_dir))
+
+
+def hourly_return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the hourly returns of every two symbols, from the refreshed gold table."""
+    return gold.return_correlations(gold_refresh(spark, tables_dir).where("width = '1h'"))
+
+
+def trusted_gold_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold from history, landed lines and supplied candles that pass every quality rule.
+
+    Writes the failing rows of all sources (``quarantine``), silver with the origin of each
+    candle, and gold with the share of minutes present; reads gold back.
+    """
+    root = work_dir(spark, "trusted-gold")
+    sources = {
+        "bronze": read_table(spark, tables_dir, "bronze_klines"),
+        "landed": bronze_rows(flatten_landed(read_raw_lines(spark, tables_dir))).select(*BRONZE_COLUMNS),
+        "supplied": read_table(spark, tables_dir, "supplied_klines"),
+    }
+    good = {}
+    for name, rows in sources.items():
+        good[name], bad = quality.split_quality(rows)
+        bad.write.parquet(f"{root}/quarantine/table={name}")
+    candles = silver.backfill(silver.silver_candles(good["bronze"].unionByName(good["landed"])), good["supplied"])
+    write_partitioned(candles, f"{root}/silver", mode="overwrite")
+    stored = spark.read.schema(candles.schema).parquet(f"{root}/silver")
+    minutes = F.count("*") * MS_PER_MINUTE / F.first("width_ms")
+    bars = gold.aggregate_bars(gold.assign_buckets(stored), {"supplied_candles": F.count_if(F.col("origin") == "supplied"), "completeness": minutes})
+    bars.write.partitionBy("width").parquet(f"{root}/gold")
+    return spark.read.schema(bars.schema).parquet(f"{root}/gold").select(*bars.columns)

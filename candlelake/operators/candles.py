@@ -31,7 +31,7 @@ def reconciliation(bronze: DataFrame) -> DataFrame:
 
 def backfill_discrepancies(silver: DataFrame, supplied: DataFrame) -> DataFrame:
     """Keys present in silver and in the reduced supplied candles, with the values that disagree."""
-    reduced = silver_candles(supplied)
+    reduced = silver_candles(supplied, VALUE_COLUMNS)
     s = silver.select(*CANDLE_KEY, *[F.col(c).alias(f"s_{c}") for c in VALUE_COLUMNS])
     p = reduced.select(*CANDLE_KEY, *[F.col(c).alias(f"p_{c}") for c in VALUE_COLUMNS])
     both = s.join(p, on=CANDLE_KEY)

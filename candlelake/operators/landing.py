@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.functions import casts
-from candlelake.functions.jsonparse import has_object, json_object, string_field
+from candlelake.functions.jsonparse import KLINE_FIELDS, PAYLOAD_FIELDS, has_object, json_object, string_field
 from candlelake.functions.timeutil import (
     MS_PER_HOUR,
     epoch_ms,
@@ -18,7 +18,8 @@ from candlelake.functions.timeutil import (
     utc_date_of_ms,
     utc_hour_of_ms,
 )
-from candlelake.operators.flatten import LINE_STATUS, flatten_lines
+from candlelake.operators.flatten import LINE_STATUS, flatten_lines, parse_once
+from candlelake.schemas import BRONZE_COLUMNS
 
 RAW_PASSTHROUGH = {"file_name": "file_name", "landing_symbol": "symbol", "landing_date": "date", "landing_hour": "hour"}
 
@@ -50,6 +51,42 @@ def envelope_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def _members(rows: DataFrame) -> DataFrame:
+    """The members of each row's JSON object ``value``, with their JSON Pointer, value and type."""
+    named = rows.select("seen", "path", F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("name", "value"))
+    escaped = F.replace(F.replace("name", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    kind = F.lower(F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0))
+    known = F.when(kind.isin("string", "boolean", "object", "array"), kind).when(F.coalesce(kind, F.lit("void")) == "void", "null").otherwise("number")
+    return named.select("seen", F.concat("path", F.lit("/"), escaped).alias("path"), "value", known.alias("type"))
+
+
+def payload_fields(raw: DataFrame) -> DataFrame:
+    """Every field of the landed payloads by JSON Pointer and type: lines that carry it, when it was seen, and whether bronze reads it.
+
+    Nested objects are entered level by level until none is left; arrays are values.
+    """
+    parsed = raw.select(parse_once(json_object("value").alias("v"))).where(has_object(F.col("v"), "$.payload"))
+    seen = parse_iso_instant(F.try_variant_get("v", "$.ingestion_time", "string"))
+    level = _members(parsed.select(seen.alias("seen"), F.lit("").alias("path"), F.try_variant_get("v", "$.payload", "variant").alias("value")))
+    fields = level.drop("value")
+    while not (nested := level.where("type = 'object'")).isEmpty():
+        level = _members(nested)
+        fields = fields.unionByName(level.drop("value"))
+    read = [f"/{k}" for k, _ in PAYLOAD_FIELDS] + [f"/k/{k}" for k, _ in KLINE_FIELDS]
+    found = fields.groupBy("path", "type").agg(F.count("*").alias("rows"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    return found.withColumn("in_bronze", F.col("path").isin(read))
+
+
+def merged_replicas(flat: DataFrame) -> DataFrame:
+    """Each distinct update of the flattened lines once, with its earliest receive time and number of ``copies``.
+
+    Copies agree in every bronze column but ``ingestion_time``. They are combined before the shuffle.
+    """
+    same = [c for c in BRONZE_COLUMNS if c != "ingestion_time"]
+    merged = flat.where(reject_class() == "accepted").groupBy(*same).agg(F.min("ingestion_time").alias("ingestion_time"), F.count("*").alias("copies"))
+    return merged.select(*BRONZE_COLUMNS, "copies")
+
+
 def ingestion_times(raw: DataFrame) -> DataFrame:
     """Receive-time text of each envelope, the instant it denotes and its canonical UTC form."""
     parsed = raw.select("file_name", string_field(json_object("value"), "$.ingestion_time").alias("ingestion_time_text"))

@@ -52,10 +52,13 @@ def final_candles(bronze: DataFrame) -> DataFrame:
     return best_per_key(rows, [is_closed_true()] + latest_update_rank())
 
 
-def silver_candles(bronze: DataFrame) -> DataFrame:
-    """Silver: closed updates with a full key, reduced to the latest one per key."""
-    rows = key_present(closed_candles(bronze)).select(*BRONZE_COLUMNS)
-    return best_per_key(rows, latest_update_rank())
+def silver_candles(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Silver: closed updates with a full key, reduced to the latest one per key.
+
+    With ``columns``, only the candle key and these columns are read and returned.
+    """
+    wanted = [c for c in BRONZE_COLUMNS if columns is None or c in columns or c in CANDLE_KEY]
+    return best_per_key(key_present(closed_candles(bronze)), latest_update_rank(), columns=wanted)
 
 
 def backfill(silver: DataFrame, supplied: DataFrame) -> DataFrame:

@@ -92,16 +92,19 @@ def overlaps(requests: DataFrame) -> DataFrame:
 
     Each pair is found once, at the later of the two start hours: the request
     starting later contributes only that hour and is equi-joined to the hours of
-    the other, so the join never forms pairs that do not overlap.
+    the other by symbol, so the join never forms pairs that do not overlap. Requests
+    for all symbols meet the others by hour alone, as each of these pairs counts.
     """
     valid = valid_requests(requests).select("run_id", "symbol", "start_ms", "end_ms")
     hours = request_hours(valid_requests(requests)).select(
         F.col("run_id").alias("e_id"), F.col("symbol").alias("e_sym"), F.col("start_ms").alias("e_start"), F.col("end_ms").alias("e_end"), "hour_ms"
     )
     later = valid.select(F.col("run_id").alias("l_id"), F.col("symbol").alias("l_sym"), F.col("start_ms").alias("hour_ms"), F.col("end_ms").alias("l_end"))
-    pairs = hours.join(later, on="hour_ms").where(
-        ((F.col("e_start") < F.col("hour_ms")) | ((F.col("e_start") == F.col("hour_ms")) & (F.col("e_id") < F.col("l_id"))))
-        & (F.col("e_sym").isNull() | F.col("l_sym").isNull() | (F.col("e_sym") == F.col("l_sym")))
+    both_named = hours.join(later.withColumn("e_sym", F.col("l_sym")), on=["e_sym", "hour_ms"])
+    earlier_for_all = hours.where(F.col("e_sym").isNull()).join(later, on="hour_ms")
+    later_for_all = hours.where(F.col("e_sym").isNotNull()).join(later.where(F.col("l_sym").isNull()), on="hour_ms")
+    pairs = both_named.unionByName(earlier_for_all).unionByName(later_for_all).where(
+        (F.col("e_start") < F.col("hour_ms")) | ((F.col("e_start") == F.col("hour_ms")) & (F.col("e_id") < F.col("l_id")))
     )
     overlap_end = F.least("e_end", "l_end")
     return pairs.select(

@@ -29,8 +29,9 @@ def _bronze(spark, d):
     return read_table(spark, d, "bronze_klines")
 
 
-def _silver(spark, d):
-    return silver.silver_candles(_bronze(spark, d))
+def _silver(spark, d, *columns):
+    """The candle key and the given columns of silver."""
+    return silver.silver_candles(_bronze(spark, d), list(columns))
 
 
 def _flat(spark, d):
@@ -58,6 +59,11 @@ def bronze_reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payload_schema_drift(spark, tables_dir):
+    """Every field the landed payloads carry, with its JSON types and when each was seen, to catch changes in the feed."""
+    return landing.payload_fields(_raw(spark, tables_dir))
+
+
 def json_validity(spark, tables_dir):
     """Each landed line with its class: ok, or why it cannot be used (invalid_json, no_payload, no_kline)."""
     return landing.json_validity(_raw(spark, tables_dir))
@@ -237,47 +243,47 @@ def silver_completeness(spark, tables_dir):
 
 def flat_fill_candles(spark, tables_dir):
     """Gap-free one-minute series per symbol, missing minutes filled with flat zero-volume candles."""
-    return series.flat_fill(_silver(spark, tables_dir))
+    return series.flat_fill(_silver(spark, tables_dir, *candles.VALUE_COLUMNS))
 
 
 def trade_id_continuity(spark, tables_dir):
     """Consecutive silver candles with trades whose trade ids skip or overlap."""
-    return series.trade_id_breaks(_silver(spark, tables_dir))
+    return series.trade_id_breaks(_silver(spark, tables_dir, "first_trade_id", "last_trade_id"))
 
 
 def minute_returns(spark, tables_dir):
     """Close-to-close log returns between each silver candle and the candle one minute earlier."""
-    return series.minute_returns(_silver(spark, tables_dir))
+    return series.minute_returns(_silver(spark, tables_dir, "close_price"))
 
 
 def rolling_volatility(spark, tables_dir, window_minutes: int = 60):
     """Trailing-window sample volatility of one-minute log returns for every candle with a return."""
-    return series.rolling_volatility(series.minute_returns(_silver(spark, tables_dir)), window_minutes * MS_PER_MINUTE)
+    return series.rolling_volatility(minute_returns(spark, tables_dir), window_minutes * MS_PER_MINUTE)
 
 
 def taker_buy_ratio(spark, tables_dir):
     """Per symbol and candle hour: share of base volume bought by takers in silver."""
-    return candles.taker_buy_ratio(_silver(spark, tables_dir))
+    return candles.taker_buy_ratio(_silver(spark, tables_dir, "base_volume", "taker_buy_base_volume"))
 
 
 def top_symbols_by_quote_volume(spark, tables_dir, k: int = 10):
     """Per UTC day: the k symbols with the greatest silver quote volume."""
-    return candles.top_symbols(_silver(spark, tables_dir), k)
+    return candles.top_symbols(_silver(spark, tables_dir, "quote_volume"), k)
 
 
 def intraday_volume_profile(spark, tables_dir):
     """Each symbol's silver quote volume per UTC hour of day and its share of the total."""
-    return candles.intraday_profile(_silver(spark, tables_dir))
+    return candles.intraday_profile(_silver(spark, tables_dir, "quote_volume"))
 
 
 def approx_close_quantiles(spark, tables_dir):
     """Per symbol and UTC day: approximate p05, p50 and p95 of silver close prices."""
-    return candles.close_quantiles(_silver(spark, tables_dir))
+    return candles.close_quantiles(_silver(spark, tables_dir, "close_price"))
 
 
 def backfill_discrepancies(spark, tables_dir):
     """Keys in both silver and the supplied candles, with the values that disagree."""
-    return candles.backfill_discrepancies(_silver(spark, tables_dir), read_table(spark, tables_dir, "supplied_klines"))
+    return candles.backfill_discrepancies(_silver(spark, tables_dir, *candles.VALUE_COLUMNS), read_table(spark, tables_dir, "supplied_klines"))
 
 
 # Feed messages ------------------------------------------------------------------

@@ -42,6 +42,12 @@ def test_silver_scan_reads_only_needed_columns(spark, data_root):
     assert "open_price" not in schema and "kline_start_time_ms" in schema
 
 
+def test_volatility_reads_only_closing_prices(spark, data_root):
+    plan = plan_of(reports.rolling_volatility(spark, f"{data_root}/sf0.001"))
+    schemas = [line for line in plan.splitlines() if "ReadSchema: " in line]
+    assert schemas and all("close_price" in s and "open_price" not in s and "volume" not in s for s in schemas)
+
+
 def test_per_key_reductions_combine_before_the_shuffle(spark, data_root):
     plan = plan_of(reports.final_candles(spark, f"{data_root}/sf0.001"))
     exchange_at = plan.index("Exchange hashpartitioning")
