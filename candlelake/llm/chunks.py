@@ -13,8 +13,8 @@ from candlelake.llm.text import read_table
 #: A cut needs this many leading zero bits of the rolling hash: one in 32 places.
 CUT_BITS = 5
 MIN_BYTES, MAX_BYTES = 24, 512
-#: Shared chunks are removed only in runs of at least this many bytes.
-MIN_SPAN = 64
+#: Texts share a passage only where at least this many bytes in a row are the same in both.
+MIN_SPAN = 128
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) for i in range(256)], np.uint32).astype(np.uint16)
 
 
@@ -55,53 +55,79 @@ def chunk_ends(text: bytes) -> list[int]:
     return ends
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def windows(edges: np.ndarray, min_span: int = MIN_SPAN) -> np.ndarray:
+    """Stretches (start, end) of adjoining chunks that just reach ``min_span`` bytes, from the edges of a text's chunks.
+
+    From every edge there is the shortest such stretch onwards and the shortest one
+    backwards, so together they cover any longer stretch up to both its ends.
+    """
+    stop = np.searchsorted(edges, edges + min_span)
+    begin = np.searchsorted(edges, edges - min_span, "right") - 1
+    onwards, backwards = stop < len(edges), begin >= 0
+    pairs = np.r_[np.c_[edges[onwards], edges[stop[onwards]]], np.c_[edges[begin[backwards]], edges[backwards]]]
+    return np.unique(pairs, axis=0)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         for row in range(0, batch.num_rows, 500):
             part = batch.slice(row, 500)
-            places, starts, ends, digests = [], [], [], []
+            places, spans, digests = [], [np.zeros((0, 2), np.int64)], []
             for place, value in zip(part.column(0).to_pylist(), part.column(1), strict=True):
                 text = value.as_py()
-                cuts = chunk_ends(text)
-                begun = [0, *cuts[:-1]] if cuts else []
-                digests += [digest(text[a:b]) for a, b in zip(begun, cuts, strict=True)]
-                places += [place] * len(cuts)
-                starts += begun
-                ends += cuts
+                found = windows(np.array([0, *chunk_ends(text)]))
+                digests += [digest(text[a:b]) for a, b in found.tolist()]
+                places += [place] * len(found)
+                spans.append(found)
+            starts, ends = np.concatenate(spans).T
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(places, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
                 ["digest", "place", "start", "end"],
             )
 
 
-def shared_runs(spans: list[dict], min_span: int = MIN_SPAN) -> list[tuple[int, int, int]]:
-    """Runs (start, end, first end) of adjoining shared chunks of at least ``min_span`` bytes.
-
-    The third number is how many of the run's bytes are the first occurrence of their chunk.
-    """
-    runs: list[list[int]] = []
-    for x in sorted(spans, key=lambda x: x["start"]):
-        if not runs or runs[-1][1] != x["start"]:
-            runs.append([x["start"], x["start"], 0])
-        runs[-1][1] = x["end"]
-        runs[-1][2] += (x["end"] - x["start"]) * x["first"]
-    return [tuple(r) for r in runs if r[1] - r[0] >= min_span]
+def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The bytes that any of the spans covers, as disjoint spans in order."""
+    runs: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if runs and a <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(b, runs[-1][1]))
+        else:
+            runs.append((a, b))
+    return runs
+
+
+def without(spans: list[tuple[int, int]], kept: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What disjoint ordered ``spans`` cover and disjoint ordered ``kept`` do not."""
+    left, i = [], 0
+    for a, b in spans:
+        while i < len(kept) and kept[i][1] <= a:
+            i += 1
+        j = i
+        while j < len(kept) and kept[j][0] < b:
+            if a < kept[j][0]:
+                left.append((a, kept[j][0]))
+            a = max(a, kept[j][1])
+            j += 1
+        if a < b:
+            left.append((a, b))
+    return left
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text, shared, removed = [], [], []
         for value, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            whole, spans = value.as_py(), spans.as_py()
-            runs = shared_runs(spans or [])
-            gone = [(x["start"], x["end"]) for x in sorted(spans or [], key=lambda x: x["start"]) if not x["first"] and any(a <= x["start"] < b for a, b, _ in runs)] if runs else []
+            whole, spans = value.as_py(), spans.as_py() or []
+            copies, firsts = (united([(x["start"], x["end"]) for x in spans if x["first"] == first]) for first in (False, True))
+            gone = without(copies, firsts)
             kept, last = [], 0
             for a, b in gone:
                 kept.append(whole[last:a])
                 last = b
             text.append(whole if whole is None else b"".join([*kept, whole[last:]]).decode())
-            shared.append(sum(b - a for a, b, _ in runs))
+            shared.append(sum(b - a for a, b in united([*copies, *firsts])))
             removed.append(sum(b - a for a, b in gone))
         rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("text", "spans")]
         names = [name for name in batch.schema.names if name not in ("text", "spans")]
@@ -112,21 +138,22 @@ def remove_shared_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataFra
     """Documents without the passages that an earlier place of the corpus holds too.
 
     Texts are cut into chunks where a rolling hash of the content says so, so an
-    insertion moves only the chunks around it. Chunks of equal digest are copies; one
-    of them stays, the one whose document has the smallest hash, and the others go
-    where they form runs of ``MIN_SPAN`` bytes or more with other shared chunks.
+    insertion moves only the chunks around it. Stretches of adjoining chunks that reach
+    ``MIN_SPAN`` bytes are compared as wholes, so phrases that stand in different other
+    documents never add up to a passage. Of equal stretches the one whose document has
+    the smallest hash stays whole, and the others go.
 
-    Returns ``doc_id``, the columns to ``keep``, ``text``, ``shared_bytes`` (in runs of chunks that occur
+    Returns ``doc_id``, the columns to ``keep``, ``text``, ``shared_bytes`` (in stretches that occur
     elsewhere, kept or not) and ``removed_bytes``. A NULL text stays NULL, rows that
     repeat in id and text count as one document and stay alike, an empty table gives an
     empty result, and other columns are ignored.
     """
     kept = ["doc_id", *keep]
     rows = docs.select(F.struct(*kept).alias("kept"), F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("place"))
-    chunks = rows.filter("text is not null").select("place", "text").mapInArrow(_chunks, "digest long, place long, start int, end int")
-    shared = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("stays")).filter("n > 1").select("digest", "stays")
+    stretches = rows.filter("text is not null").select("place", "text").mapInArrow(_windows, "digest long, place long, start int, end int")
+    shared = stretches.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("stays")).filter("n > 1").select("digest", "stays")
     first = (F.col("stays.place") == F.col("place")) & (F.col("stays.start") == F.col("start"))
-    spans = chunks.join(shared, "digest").select("place", F.struct("start", "end", first.alias("first")).alias("span")).distinct()
+    spans = stretches.join(shared, "digest").select("place", F.struct("start", "end", first.alias("first")).alias("span")).distinct()
     spans = spans.groupBy("place").agg(F.collect_list("span").alias("spans"))
     schema = f"kept {rows.schema['kept'].dataType.simpleString()}, text string, shared_bytes long, removed_bytes long"
     cut = rows.join(spans, "place", "left").select("kept", "text", "spans").mapInArrow(_cut, schema)

@@ -69,6 +69,16 @@ def test_shared_passages_go_once(spark, empty):
     assert b"".join(text[a:b] for a, b in zip([0, *chunks.chunk_ends(text)], chunks.chunk_ends(text), strict=False)).decode() == "é" * 3000
 
 
+def test_phrases_from_different_documents_are_no_passage(spark):
+    source = _prose(3000).encode()
+    ends = chunks.chunk_ends(source)
+    phrases = [source[a:b].decode() for a, b in zip(ends, ends[1:], strict=False) if 40 <= b - a < 100][:80]
+    pairs = [f"{_prose(30)} {a}{b}{_prose(30)}" for a, b in zip(phrases[::2], phrases[1::2], strict=True)]
+    rows = list(enumerate([*pairs, *(f"{_prose(30)} {p}{_prose(30)}" for p in phrases)]))
+    out = chunks.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(phrases) == 80 and {r.doc_id: r.text for r in out} == dict(rows)
+
+
 def test_packing_holds_every_token_once(docs, texts, empty):
     rows = packing.pack(docs, TOKENIZER, lane_bytes=100_000).collect()
     model = Tokenizer.from_file(TOKENIZER)
