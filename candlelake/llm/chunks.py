@@ -13,6 +13,8 @@ from candlelake.llm.text import read_table
 #: A cut needs this many leading zero bits of the rolling hash: one in 32 places.
 CUT_BITS = 5
 MIN_BYTES, MAX_BYTES = 24, 512
+#: A cut waits for white space over at most this many bytes, as many scripts write none.
+NEAR_BYTES = 48
 #: Texts share a passage only where at least this many bytes in a row are the same in both.
 MIN_SPAN = 128
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) for i in range(256)], np.uint32).astype(np.uint16)
@@ -32,16 +34,19 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_ends(text: bytes) -> list[int]:
     """Ends of the text's chunks: after the first white space from each place the hash picks.
 
+    Where none follows within ``NEAR_BYTES``, the chunk ends with the picked character.
     Chunks have at least ``MIN_BYTES`` and end at ``MAX_BYTES`` where nothing else ends
     them, at the start of a character.
     """
     data = np.frombuffer(text, np.uint8)
     if not len(data):
         return []
-    spaces = np.flatnonzero((data == 32) | (data == 10)) + 1
+    spaces = np.append(np.flatnonzero((data == 32) | (data == 10)) + 1, len(data))
     picked = np.flatnonzero(gear_hashes(data) >> np.uint16(16 - CUT_BITS) == 0)
-    after = np.searchsorted(spaces, picked, "right")
-    places = np.unique(spaces[after[after < len(spaces)]]).tolist()
+    after = spaces[np.searchsorted(spaces, picked, "right")]
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    following = characters[np.searchsorted(characters, picked, "right")]
+    places = np.unique(np.where(after - picked <= NEAR_BYTES, after, following)).tolist()
     ends, last = [], 0
     for place in [*places, len(data)]:
         while place - last > MAX_BYTES:

@@ -79,6 +79,16 @@ def test_phrases_from_different_documents_are_no_passage(spark):
     assert len(phrases) == 80 and {r.doc_id: r.text for r in out} == dict(rows)
 
 
+def test_passages_are_found_in_texts_without_spaces(spark):
+    def signs(n):
+        return "".join(chr(RNG.randint(0x4E00, 0x9FFF)) for _ in range(n))
+
+    passage = signs(200)
+    rows = [(i, signs(101 + 37 * i) + passage + signs(150)) for i in range(4)]
+    out = chunks.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.removed_bytes > 300 for r in out) == [False, True, True, True]
+
+
 def test_packing_holds_every_token_once(docs, texts, empty):
     rows = packing.pack(docs, TOKENIZER, lane_bytes=100_000).collect()
     model = Tokenizer.from_file(TOKENIZER)
