@@ -12,7 +12,7 @@ from candlelake.llm.text import read_table
 TABLES, HASHES = 4, 4
 #: Width of a hash interval where projections have a standard deviation of 1.
 WIDTH = 2.4
-#: A query visits each table's buckets in order of estimated success until they hold this share of the vectors.
+#: A query visits each table's buckets in order of estimated success until they hold this share of the different vectors.
 VISITED = 0.32
 #: Vectors of a bucket compared in one task; larger buckets are dealt to several.
 BLOCK = 8192
@@ -39,19 +39,21 @@ def bucket_ids(cells: np.ndarray) -> np.ndarray:
     return ((cells.astype(np.int64) + 128) << 8 * np.arange(HASHES)).sum(axis=-1) | np.arange(TABLES) << 8 * HASHES
 
 
-def probes(places: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def probes(places: np.ndarray, buckets: np.ndarray, kinds: np.ndarray, usable: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each table, (query row, bucket index) pairs to visit.
 
     A bucket's chance to hold near vectors falls with the squared distance from the query
-    to its cell, which orders the perturbed buckets.
+    to its cell, which orders the perturbed buckets. They are visited until they hold both
+    the share ``VISITED`` of the different vectors, of which each bucket has ``kinds``,
+    and ``least`` candidates, of which it has ``usable``.
     """
     for table in range(TABLES):
         own = np.flatnonzero(buckets >> 8 * HASHES == table)
         cells = (buckets[own, None] >> 8 * np.arange(HASHES) & 255) - 128
         at = places[:, table, None, :]
         order = np.argsort((np.maximum(0, np.maximum(cells - at, at - cells - 1)) ** 2).sum(axis=2), axis=1, kind="stable")
-        before = np.cumsum(sizes[own][order], axis=1) - sizes[own][order]
-        row, rank = np.nonzero(before < VISITED * sizes[own].sum())
+        seen, candidates = (np.cumsum(n[own][order], axis=1) - n[own][order] for n in (kinds, usable))
+        row, rank = np.nonzero((seen < VISITED * kinds[own].sum()) | (candidates < least))
         yield row, own[order[row, rank]]
 
 
@@ -96,7 +98,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables have ``vec_id`` and ``embedding``, of one length throughout; a query is
     known by its id among the vectors. Rows with NULL ids, NULL or zero vectors, or NULL
     or non-finite components take no part. Vectors in the visited buckets are compared
-    exactly, block by block, and the tables' finds merged. The
+    exactly, block by block, and the tables' finds merged. Copies of a vector do not use up
+    the visited share, and a query gets fewer than ``k`` only where there are no more. The
     number of buckets is bounded by the hash intervals that a unit vector can reach.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner
@@ -113,15 +116,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(buckets.ravel())], ["id", "vector", "bucket"])
 
     members = base.mapInArrow(member_buckets, "id long, vector array<double>, bucket long")
-    counts = members.groupBy("bucket").count().orderBy("bucket").toPandas()
-    buckets, sizes = counts["bucket"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
+    copies = members.groupBy("bucket", F.xxhash64("vector").alias("kind")).agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids"))
+    counts = copies.groupBy("bucket").agg(F.sum("rows").alias("rows"), F.count("*").alias("kinds"), F.sum("ids").alias("ids")).orderBy("bucket").toPandas()
+    buckets, sizes, kinds, usable = (counts[c].to_numpy(np.int64) for c in ("bucket", "rows", "kinds", "ids"))
     blocks = -(-sizes // BLOCK)
 
     def query_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
-                for row, bucket in probes(projections(_matrix(part.column(1)), longest, True), buckets, sizes):
+                for row, bucket in probes(projections(_matrix(part.column(1)), longest, True), buckets, kinds, usable, k + 1):
                     times = blocks[bucket]
                     block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                     row, bucket = np.repeat(row, times), np.repeat(bucket, times)

@@ -176,6 +176,29 @@ def test_neighbours_recall(spark):
     assert len(got) == 75 and np.mean(hits) >= 0.9
 
 
+def test_copies_do_not_hide_neighbours(spark):
+    vectors = np.random.default_rng(2).standard_normal((3000, 12))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[2000:] = vectors[1999]
+    scores = vectors[:1999] @ vectors.T
+    better = (scores[:, :1999] > scores[:, 1999:2000]).sum(axis=1)
+    asking = np.flatnonzero((better > 20) & (better < 60)).tolist()  # the copies come just behind the 20 nearest
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {q: set() for q in asking}
+    for r in neighbours.nearest(table, table.filter(table.vec_id.isin(asking))).collect():
+        got[r.query_id].add(r.vec_id)
+    for q in asking:
+        best = [i for i in np.argsort(-scores[q]).tolist() if i != q][:20]
+        assert len(got[q] & set(best)) >= 18
+
+
+def test_small_tables_give_all_neighbours(spark):
+    vectors = np.random.default_rng(6).standard_normal((22, 24))
+    for n in (10, 22):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:n])], "vec_id long, embedding array<double>")
+        assert neighbours.nearest(table, table).count() == n * min(20, n - 1)
+
+
 def test_token_files_are_stitched_across_blocks(spark, tmp_path):
     lengths = [3, 0, 17, 1, 8, 0, 5]
     ids = np.concatenate([np.r_[np.full(n, 4), 9] for n in lengths] + [np.full(6, 4)]).astype("<u2")
