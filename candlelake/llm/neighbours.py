@@ -16,6 +16,8 @@ WIDTH = 2.4
 VISITED = 0.32
 #: Vectors of a bucket compared in one task; larger buckets are dealt to several.
 BLOCK = 8192
+#: Products computed in another order differ by less than this share of the lengths' product.
+ROUNDING = 1e-12
 
 
 def projections(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
@@ -76,13 +78,16 @@ def _best(k: int):
             kind = np.argsort(same.ravel(), kind="stable")
             copy = np.arange(len(kind)) - np.searchsorted(same.ravel()[kind], same.ravel()[kind])
             members, group = members[kind[copy <= k]], same.ravel()[kind[copy <= k]]
+            longest = np.linalg.norm(vectors[members], axis=1).max()
             for i in range(0, len(queries), 512):
                 part = queries[i : i + 512]
                 scores = (vectors[part] @ vectors[members[np.searchsorted(group, np.arange(len(first)))]].T)[:, group]
                 scores[ids[part][:, None] == ids[members][None, :]] = -np.inf
-                top = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1] if len(members) <= 4 * k else np.argpartition(-scores, 3 * k, axis=1)[:, : 3 * k + 1]
-                for q, near in zip(part, top, strict=True):
-                    near = members[near[ids[members[near]] != ids[q]]]
+                # All that may tie with the k-th best go on, so that ids decide between equal exact products.
+                last = np.partition(scores, -k, axis=1)[:, -k] if len(members) > k else np.full(len(part), -np.inf)
+                last -= ROUNDING * np.linalg.norm(vectors[part], axis=1) * longest
+                for q, row, least in zip(part, scores, last, strict=True):
+                    near = members[(row >= least) & (row > -np.inf)]
                     exact = (vectors[near] * vectors[q]).sum(axis=1)
                     best = np.lexsort((ids[near], -exact))[:k]
                     found.append((np.full(len(best), ids[q]), ids[near[best]], exact[best]))

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -199,6 +200,16 @@ def test_small_tables_give_all_neighbours(spark):
         assert neighbours.nearest(table, table).count() == n * min(20, n - 1)
 
 
+def test_equal_products_are_ranked_by_id():
+    vectors = np.random.default_rng(8).integers(0, 2, (400, 16)).astype(float)
+    block = {"id": np.r_[np.arange(400), np.arange(40)], "query": np.arange(440) >= 400, "vector": [*vectors.tolist(), *vectors[:40].tolist()]}
+    found = neighbours._best(5)(pa.table(block)).to_pylist()
+    for q in range(40):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(400), -scores)).tolist() if i != q][:5]
+        assert [r["vec_id"] for r in found if r["query_id"] == q] == best
+
+
 def test_token_files_are_stitched_across_blocks(spark, tmp_path):
     lengths = [3, 0, 17, 1, 8, 0, 5]
     ids = np.concatenate([np.r_[np.full(n, 4), 9] for n in lengths] + [np.full(6, 4)]).astype("<u2")
