@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from candlelake.llm.text import read_table
 from candlelake.session import checkpoint_root
 
-#: Labelled documents that the text model is fitted to, at most, picked by hashed id.
-TRAINING_ROWS = 3_000
+#: Labelled documents of each language that the text model is fitted to: all up to so many, else about so many.
+TRAINING_ROWS = 1_000
 #: Trigrams of bytes are counted in this many bins.
 BINS = 1 << 16
 #: Name of what is no known language: letters in no familiar order, or no letters.
@@ -37,9 +37,13 @@ def trigrams(text: str) -> np.ndarray:
 def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and log likelihoods (bins x languages) of trigrams, the last column for ``UNKNOWN``.
 
-    ``docs`` has ``text`` and its known ``lang``; at most ``rows`` documents are used.
+    ``docs`` has ``doc_id``, ``text`` and its known ``lang``. Each language is sampled by
+    itself, about ``rows`` documents picked by hash, so rare ones are in the model too.
     """
-    sample = docs.filter("lang is not null and text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("lang", "text")
+    known = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    shares = known.groupBy("lang").agg((F.lit(float(rows)) / F.count("*")).alias("share"))
+    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    sample = known.join(F.broadcast(shares), "lang").filter(picked).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,11 +56,11 @@ def fit(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarr
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(bins)), pa.array(bins), pa.array(found[bins])], ["lang", "bin", "n"])
 
     counts = sample.mapInArrow(count, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
-    names = sorted(counts["lang"].unique())
+    names, column = np.unique(counts["lang"].to_numpy(str), return_inverse=True)
     table = np.full((BINS, len(names) + 1), 0.05)
-    table[counts["bin"].to_numpy(int), [names.index(x) for x in counts["lang"]]] += counts["n"].to_numpy(float)
+    table[counts["bin"].to_numpy(int), column] += counts["n"].to_numpy(float)
     table[:, -1] = 1.0
-    return [*names, UNKNOWN], np.log(table / table.sum(axis=0)).astype(np.float32)
+    return [*names.tolist(), UNKNOWN], np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
 def likelihoods(rows: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:

@@ -159,6 +159,12 @@ def test_language_fuses_text_and_origin(spark):
     assert [got[i].language for i in (1, 2, 3)] == ["en", "de", "de"] and got[5].text_language == got[4].text_language == "und"
 
 
+def test_rare_languages_are_in_the_model(spark):
+    common = spark.range(60_000).selectExpr("id as doc_id", "concat('the house and the river ', id) as text", "'en' as lang")
+    rare = spark.createDataFrame([(70_000, "სახლი და მდინარე ღამით მშვიდი იყო", "ka")], "doc_id long, text string, lang string")
+    assert language.fit(common.unionByName(rare))[0] == ["en", "ka", "und"]
+
+
 def test_neighbours_recall(spark):
     draw = np.random.default_rng(2)
     vectors = draw.standard_normal((1500, 24)) * draw.uniform(0.5, 2, (1500, 1))
