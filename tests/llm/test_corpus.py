@@ -220,6 +220,17 @@ def test_token_files_are_stitched_across_blocks(spark, tmp_path):
     lengths = [3, 0, 17, 1, 8, 0, 5]
     ids = np.concatenate([np.r_[np.full(n, 4), 9] for n in lengths] + [np.full(6, 4)]).astype("<u2")
     (tmp_path / "tokens.bin").write_bytes(ids.tobytes())
-    got = token_counts(spark, str(tmp_path), 9, block_tokens=4).orderBy("document").collect()
+    got = token_counts(spark, str(tmp_path), 9, block_tokens=4, range_tokens=10).orderBy("document").collect()
     assert [r.tokens for r in got] == [*lengths, 6] and [r.document for r in got] == list(range(8))
     assert zlib.crc32(ids[got[2].start :][:17].tobytes()) == zlib.crc32(np.full(17, 4, "<u2").tobytes())
+
+
+def test_token_files_may_exceed_two_gigabytes(spark, tmp_path):
+    size = (1 << 31) + 10
+    with open(tmp_path / "tokens.bin", "wb") as file:  # the zeros between take no room on the disk
+        file.write(np.array([4, 9], "<u2").tobytes())
+        file.truncate(size - 2)
+        file.seek(size - 2)
+        file.write(np.array([9], "<u2").tobytes())
+    got = token_counts(spark, str(tmp_path), 9).orderBy("document").collect()
+    assert [(r.start, r.tokens) for r in got] == [(0, 1), (2, size // 2 - 3)]
