@@ -23,7 +23,7 @@ NOTICES = {
 }
 #: Share of a notice's words that a block must hold.
 CONTAINMENT = 0.8
-#: Blocks of this many words begin at every half of it, so any run of half a block lies whole in one.
+#: A notice's words are looked for within this many words, counted from each of them.
 BLOCK_WORDS = 32
 
 
@@ -52,7 +52,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
 
     Phrases are templates that must be contained whole, in consecutive words from
     ``start`` on; notices match blocks of ``BLOCK_WORDS`` words that hold ``containment`` of
-    their distinct words, ``start`` being the block's first word. Only blocks around a
+    their distinct words and begin with one of them, at ``start``. Only blocks around a
     template's rare prefix tokens are compared, and only if the tokens left from that
     one on, and the block's length, still allow the threshold.
     """
@@ -65,9 +65,10 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
         _templates(phrases, 1.0, True, counts) + _templates(notices, containment, False, counts),
         "token string, rank int, at int, phrase array<string>, ranked array<string>, need int, label string, exact boolean",
     )
-    half = BLOCK_WORDS // 2
     hits = texts.select("place", "words", F.posexplode("words").alias("pos", "token")).join(F.broadcast(index), "token")
-    blocks = F.when(F.col("exact"), F.array(F.col("pos") - F.col("at"))).otherwise(F.array(F.floor(F.col("pos") / half).cast("int") * half, (F.floor(F.col("pos") / half).cast("int") - 1) * half))
+    around = F.sequence(F.greatest(F.col("pos") - (BLOCK_WORDS - 1), F.lit(0)), F.col("pos"))
+    begun = F.filter(around, lambda i: F.array_contains("ranked", F.get("words", i)))
+    blocks = F.when(F.col("exact"), F.array(F.col("pos") - F.col("at"))).otherwise(begun)
     length = F.when(F.col("exact"), F.size("phrase")).otherwise(BLOCK_WORDS)
     found = hits.select("*", F.explode(blocks).alias("start"), length.alias("length")).filter("start >= 0")
     found = found.filter(F.least(F.size("ranked") - F.col("rank"), F.size("words") - F.col("start")) >= F.col("need"))

@@ -127,6 +127,13 @@ def test_licence_places_match_brute_force(spark, docs, empty):
     assert licences.licence_report(docs).count() == docs.count() and licences.licence_report(empty).count() == 0
 
 
+def test_spread_notices_are_found_wherever_they_stand(spark):
+    notice = " 17 17 ".join("subject to the terms of the mozilla public license".split())
+    rows = [(i, "word " * i + notice + " word" * 40) for i in range(32)]
+    found = licences.licence_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.labels, r.score) for r in found} == {("mpl", 1.0)}
+
+
 def test_fingerprints_estimate_similarity(docs, texts, empty):
     got = {r.doc_id: r for r in sketches.edited_fingerprints(docs).collect()}
     for i, text in enumerate(texts):
