@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from candlelake.llm.text import read_table
 
-#: A cut needs this many leading zero bits of the rolling hash: one in 32 places.
-CUT_BITS = 5
-MIN_BYTES, MAX_BYTES = 24, 512
+#: A chunk ends where the rolling hash is lowest among the places at most so many bytes away.
+REACH = 24
+#: Chunks without such a place, in text that repeats itself, end after so many bytes.
+MAX_BYTES = 512
 #: A cut waits for white space over at most this many bytes, as many scripts write none.
 NEAR_BYTES = 48
 #: Texts share a passage only where at least this many bytes in a row are the same in both.
-MIN_SPAN = 128
+MIN_SPAN = 112
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([i])) for i in range(256)], np.uint32).astype(np.uint16)
 
 
@@ -31,33 +32,45 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
+def lowest_places(hashes: np.ndarray) -> np.ndarray:
+    """Places whose hash is the lowest within ``REACH`` on both sides, the first of equal ones."""
+    edge = np.full(REACH, np.iinfo(hashes.dtype).max, hashes.dtype)
+    lowest = np.concatenate([edge, hashes, edge])
+    width = 1
+    while width < REACH:
+        step = min(width, REACH - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    return np.flatnonzero((hashes < lowest[: len(hashes)]) & (hashes <= lowest[REACH + 1 :][: len(hashes)]))
+
+
 def chunk_ends(text: bytes) -> list[int]:
     """Ends of the text's chunks: after the first white space from each place the hash picks.
 
-    Where none follows within ``NEAR_BYTES``, the chunk ends with the picked character.
-    Chunks have at least ``MIN_BYTES`` and end at ``MAX_BYTES`` where nothing else ends
-    them, at the start of a character.
+    Where none follows within ``NEAR_BYTES``, the chunk ends with the picked character. Only
+    the text around a place decides whether a chunk ends there, so copies of a passage are
+    cut alike but for their first and last bytes. Chunks end at ``MAX_BYTES`` where nothing
+    else ends them, at the start of a character.
     """
     data = np.frombuffer(text, np.uint8)
     if not len(data):
         return []
     spaces = np.append(np.flatnonzero((data == 32) | (data == 10)) + 1, len(data))
-    picked = np.flatnonzero(gear_hashes(data) >> np.uint16(16 - CUT_BITS) == 0)
+    picked = lowest_places(gear_hashes(data))
     after = spaces[np.searchsorted(spaces, picked, "right")]
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     following = characters[np.searchsorted(characters, picked, "right")]
-    places = np.unique(np.where(after - picked <= NEAR_BYTES, after, following)).tolist()
-    ends, last = [], 0
-    for place in [*places, len(data)]:
-        while place - last > MAX_BYTES:
+    ends = np.unique(np.append(np.where(after - picked <= NEAR_BYTES, after, following), len(data)))
+    before = np.append(0, ends[:-1])
+    for i in np.flatnonzero(ends - before > MAX_BYTES)[::-1]:
+        extra, last = [], int(before[i])
+        while ends[i] - last > MAX_BYTES:
             last += MAX_BYTES
             while text[last] & 0xC0 == 0x80:
                 last -= 1
-            ends.append(last)
-        if place - last >= MIN_BYTES or place == len(data) > last:
-            ends.append(place)
-            last = place
-    return ends
+            extra.append(last)
+        ends = np.insert(ends, i, extra)
+    return ends.tolist()
 
 
 def windows(edges: np.ndarray, min_span: int = MIN_SPAN) -> np.ndarray:
@@ -74,7 +87,7 @@ def windows(edges: np.ndarray, min_span: int = MIN_SPAN) -> np.ndarray:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    digest = xxhash.xxh3_64_intdigest
+    digest = xxhash.xxh3_128_digest
     for batch in batches:
         for row in range(0, batch.num_rows, 500):
             part = batch.slice(row, 500)
@@ -86,9 +99,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 places += [place] * len(found)
                 spans.append(found)
             starts, ends = np.concatenate(spans).T
+            words = np.frombuffer(b"".join(digests), np.int32).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(places, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                ["digest", "place", "start", "end"],
+                [pa.array(words[:, :2].copy().view(np.int64).ravel()), pa.array(words[:, 2]), pa.array(places, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                ["digest", "check", "place", "start", "end"],
             )
 
 
@@ -103,36 +117,18 @@ def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def without(spans: list[tuple[int, int]], kept: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """What disjoint ordered ``spans`` cover and disjoint ordered ``kept`` do not."""
-    left, i = [], 0
-    for a, b in spans:
-        while i < len(kept) and kept[i][1] <= a:
-            i += 1
-        j = i
-        while j < len(kept) and kept[j][0] < b:
-            if a < kept[j][0]:
-                left.append((a, kept[j][0]))
-            a = max(a, kept[j][1])
-            j += 1
-        if a < b:
-            left.append((a, b))
-    return left
-
-
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         text, shared, removed = [], [], []
         for value, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
             whole, spans = value.as_py(), spans.as_py() or []
-            copies, firsts = (united([(x["start"], x["end"]) for x in spans if x["first"] == first]) for first in (False, True))
-            gone = without(copies, firsts)
+            gone = united([(x["start"], x["end"]) for x in spans if not x["first"]])
             kept, last = [], 0
             for a, b in gone:
                 kept.append(whole[last:a])
                 last = b
             text.append(whole if whole is None else b"".join([*kept, whole[last:]]).decode())
-            shared.append(sum(b - a for a, b in united([*copies, *firsts])))
+            shared.append(sum(b - a for a, b in united([(x["start"], x["end"]) for x in spans])))
             removed.append(sum(b - a for a, b in gone))
         rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("text", "spans")]
         names = [name for name in batch.schema.names if name not in ("text", "spans")]
@@ -144,9 +140,10 @@ def remove_shared_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataFra
 
     Texts are cut into chunks where a rolling hash of the content says so, so an
     insertion moves only the chunks around it. Stretches of adjoining chunks that reach
-    ``MIN_SPAN`` bytes are compared as wholes, so phrases that stand in different other
+    ``MIN_SPAN`` bytes are compared as wholes by 96 bits of their digests, so phrases that stand in different other
     documents never add up to a passage. Of equal stretches the one whose document has
-    the smallest hash stays whole, and the others go.
+    the smallest hash stays, and the others go. What goes therefore always stands in a document of
+    smaller hash, or earlier in the same one, so one copy of every byte is left.
 
     Returns ``doc_id``, the columns to ``keep``, ``text``, ``shared_bytes`` (in stretches that occur
     elsewhere, kept or not) and ``removed_bytes``. A NULL text stays NULL, rows that
@@ -155,10 +152,10 @@ def remove_shared_passages(docs: DataFrame, keep: Sequence[str] = ()) -> DataFra
     """
     kept = ["doc_id", *keep]
     rows = docs.select(F.struct(*kept).alias("kept"), F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("place"))
-    stretches = rows.filter("text is not null").select("place", "text").mapInArrow(_windows, "digest long, place long, start int, end int")
-    shared = stretches.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("stays")).filter("n > 1").select("digest", "stays")
+    stretches = rows.filter("text is not null").select("place", "text").mapInArrow(_windows, "digest long, check int, place long, start int, end int")
+    shared = stretches.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(F.struct("place", "start")).alias("stays")).filter("n > 1").select("digest", "check", "stays")
     first = (F.col("stays.place") == F.col("place")) & (F.col("stays.start") == F.col("start"))
-    spans = stretches.join(shared, "digest").select("place", F.struct("start", "end", first.alias("first")).alias("span")).distinct()
+    spans = stretches.join(shared, ["digest", "check"]).select("place", F.struct("start", "end", first.alias("first")).alias("span")).distinct()
     spans = spans.groupBy("place").agg(F.collect_list("span").alias("spans"))
     schema = f"kept {rows.schema['kept'].dataType.simpleString()}, text string, shared_bytes long, removed_bytes long"
     cut = rows.join(spans, "place", "left").select("kept", "text", "spans").mapInArrow(_cut, schema)

@@ -13,6 +13,8 @@ from candlelake.llm.text import word_blocks
 
 #: Latin letters and marks below this character have the same case and class in every Unicode version.
 PLAIN_BELOW = "ɐ"
+#: Memory that Python takes for a remembered word besides its bytes and ids.
+ENTRY_BYTES = 200
 
 
 class WordTokenizer(dict):
@@ -21,12 +23,13 @@ class WordTokenizer(dict):
     For byte-pair tokenizers with word ends that drop white space, so the ids of a text
     are those of its words in turn. Their ids rank the merges, so a faster byte-pair
     encoder given the same vocabulary finds the same tokens for plain words; all other
-    words go through the tokenizer itself. At most ``most`` words are remembered.
+    words go through the tokenizer itself. Words and their ids are remembered up to
+    ``most`` bytes, then forgotten together.
     """
 
-    def __init__(self, path: str, kind: str = "I", special_as_text: bool = False, most: int = 1_000_000):
+    def __init__(self, path: str, kind: str = "I", special_as_text: bool = False, most: int = 64_000_000):
         super().__init__()
-        self.kind, self.most = kind, most
+        self.kind, self.most, self.held = kind, most, 0
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         with open(path, encoding="utf-8") as file:
@@ -42,9 +45,12 @@ class WordTokenizer(dict):
             ids = [i for piece in self.pieces.findall(normalize("NFC", text).lower()) for i in self.merge(piece.encode() + b"\xff")]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        if len(self) >= self.most:
+        found = array(self.kind, ids).tobytes()
+        self.held += ENTRY_BYTES + len(word) + len(found)
+        if self.held > self.most:
             self.clear()
-        self[word] = found = array(self.kind, ids).tobytes()
+            self.held = 0
+        self[word] = found
         return found
 
     def encode(self, text: bytes) -> bytes:

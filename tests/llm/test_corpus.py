@@ -70,6 +70,14 @@ def test_shared_passages_go_once(spark, empty):
     assert b"".join(text[a:b] for a, b in zip([0, *chunks.chunk_ends(text)], chunks.chunk_ends(text), strict=False)).decode() == "é" * 3000
 
 
+def test_every_shared_passage_is_found(spark):
+    passages = [_prose(51) for _ in range(200)]
+    rows = [(4 * i + j, f"{_prose(RNG.randint(1, 90))} {p} {_prose(60)}") for i, p in enumerate(passages) for j in range(4)]
+    out = {r.doc_id: r for r in chunks.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(sum(out[4 * i + j].removed_bytes > 100 for j in range(4)) == 3 for i in range(200))
+    assert sum(len(r.text) + r.removed_bytes for r in out.values()) == sum(len(text) for _, text in rows)
+
+
 def test_phrases_from_different_documents_are_no_passage(spark):
     source = _prose(3000).encode()
     ends = chunks.chunk_ends(source)
@@ -104,6 +112,20 @@ def test_packing_holds_every_token_once(docs, texts, empty):
     assert packing.pack(empty, TOKENIZER).count() == 0
 
 
+def test_full_sequences_hold_each_source_in_its_share(spark):
+    """One source is a single very long document, the others are many short ones."""
+    rows = [(0, _prose(60_000), "book"), *((i, _prose(150), f"s{i % 2}") for i in range(1, 1600))]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"), TOKENIZER, lane_bytes=600_000).collect()
+    tokens, book = {}, {}
+    for p in pieces:
+        tokens[p.sequence_id] = tokens.get(p.sequence_id, 0) + p.length
+        book[p.sequence_id] = book.get(p.sequence_id, 0) + p.length * (p.doc_id == 0)
+    share = sum(book.values()) / sum(tokens.values())
+    shares = [book[s] / n for s, n in tokens.items() if n == 2048]
+    assert len({s >> 32 for s in tokens}) > 2 and len(shares) > 100
+    assert np.mean(np.abs(np.array(shares) - share)) < 0.1 and min(shares) > 0
+
+
 def test_mixture_meets_its_targets(docs, empty):
     sized = mixing.sized(docs)
     sizes, quotas = mixing.source_targets(sized)
