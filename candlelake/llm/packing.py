@@ -115,7 +115,7 @@ def pack(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_T
         doc = np.repeat(np.arange(len(sizes)), turns)
         first = TURN_TOKENS * (np.arange(len(doc)) - np.repeat(np.cumsum(turns) - turns, turns))
         part = np.minimum(TURN_TOKENS, sizes[doc] - first)
-        quanta = np.bincount(sources, sizes, len(names)) * sequence_tokens / sizes.sum()
+        quanta = np.bincount(sources, sizes, len(names)) * TURN_TOKENS / sizes.sum()
         order = serving_order(sources[doc], part, quanta, np.clip(deficit * per_byte, -TURN_TOKENS, TURN_TOKENS))
         stops = np.cumsum(part[order])
         cuts = sequence_cuts(int(stops[-1]), sequence_tokens)

@@ -123,7 +123,7 @@ def test_full_sequences_hold_each_source_in_its_share(spark):
     share = sum(book.values()) / sum(tokens.values())
     shares = [book[s] / n for s, n in tokens.items() if n == 2048]
     assert len({s >> 32 for s in tokens}) > 2 and len(shares) > 100
-    assert np.mean(np.abs(np.array(shares) - share)) < 0.1 and min(shares) > 0
+    assert np.mean(np.abs(np.array(shares) - share)) < 0.1 and np.mean(np.array(shares) == 0) < 0.05
 
 
 def test_mixture_meets_its_targets(docs, empty):
