@@ -23,6 +23,8 @@ NO_LANGUAGE = "und"
 BLOCK_BYTES = 1 << 22
 #: Frequent fingerprints are sent to the tasks as one bit each in a table of 2 ** FILTER_BITS bits (16 MB), whatever the corpus.
 FILTER_BITS = 27
+#: Bits of a fingerprint that are sent to be counted. The few phrases that seem frequent for a collision drop out when texts are counted.
+SENT_BITS = 40
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
 #: What ends a piece of text; no phrase reaches beyond it.
@@ -138,11 +140,11 @@ def _frequent(texts: DataFrame, lengths: Sequence[int], least: int, pairs: np.nd
                 places = words.sequences(length)
                 if pairs is not None:
                     places = places[np.all([often[places + i] for i in range(length - 1)], axis=0)]
-                found, counts = np.unique(words.fingerprints(places, length), return_counts=True)
+                found, counts = np.unique(words.fingerprints(places, length) >> np.uint64(64 - SENT_BITS), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "n"])
 
     often = texts.mapInArrow(tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+    bit = F.shiftright("hash", SENT_BITS - FILTER_BITS) + 1
     parts = often.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
     for part, bits in parts.toLocalIterator():
