@@ -161,8 +161,7 @@ def replica_conflicts(spark, tables_dir):
 
 def feed_silences(spark, tables_dir, threshold_seconds: float = 90.0):
     """Silences over 90 s per stream, from receive times of the landed envelopes."""
-    flat = _flat(spark, tables_dir)
-    return series.silences(flat, "stream", "ingestion_time", threshold_seconds)
+    return series.silences(landing.receipts(_raw(spark, tables_dir)), "stream", "ingestion_time", threshold_seconds)
 
 
 def out_of_order_arrivals(spark, tables_dir):
@@ -177,7 +176,7 @@ def bronze_hourly_summary(spark, tables_dir):
 
 def candles_as_of(spark, tables_dir, as_of: datetime | None = None):
     """Best update per candle known at ``as_of`` (default: halfway through the receive span, to the minute)."""
-    flat = _flat(spark, tables_dir).where(F.col("ingestion_time").isNotNull())
+    flat = silver.key_present(_flat(spark, tables_dir)).where(F.col("ingestion_time").isNotNull())
     if as_of is None:
         span = flat.agg(F.min(F.unix_micros("ingestion_time")).alias("lo"), F.max(F.unix_micros("ingestion_time")).alias("hi")).first()
         mid = 0 if span["lo"] is None else (span["lo"] + span["hi"]) // 2
