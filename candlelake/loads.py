@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.timeutil import MS_PER_HOUR, MS_PER_MINUTE
-from candlelake.operators import gold, quality, silver
+from candlelake.operators import context, gold, quality, silver
 from candlelake.operators.candles import VALUE_COLUMNS
 from candlelake.operators.flatten import bronze_rows
 from candlelake.operators.landing import flatten_landed, merged_replicas, reject_class
+from candlelake.plans.audit import AUDIT_SCHEMA, audited_loads
 from candlelake.plans.bronze_load import HourRange, landed_hour_bounds, landing_hours_predicate, load_range
 from candlelake.plans.maintenance import build_silver, compact, read_gold, refresh_gold, upsert_silver, write_gold
 from candlelake.schemas import BRONZE_COLUMNS, PARTITION_COLUMNS
@@ -185,6 +186,25 @@ def hourly_return_correlations(spark: SparkSession, tables_dir: str) -> DataFram
     return gold.return_correlations(gold_refresh(spark, tables_dir).where("width = '1h'"))
 
 
+def candle_market_context(spark: SparkSession, tables_dir: str, market: str = "ORBUSDK") -> DataFrame:
+    """Every one-minute candle with the close of ``market`` that was known when it began, and its age."""
+    landed = bronze_rows(flatten_landed(read_raw_lines(spark, tables_dir))).select(*BRONZE_COLUMNS)
+    updates = read_table(spark, tables_dir, "bronze_klines").unionByName(landed)
+    return context.market_context(silver_upsert(spark, tables_dir), updates, market)
+
+
+def activity_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading activity by quote currency, symbol and day, with all subtotals, from the upserted silver table."""
+    return context.activity(silver_upsert(spark, tables_dir))
+
+
+def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every job request as a load of its own and read back the records of how each ended."""
+    root = work_dir(spark, "load-audit")
+    audited_loads(read_table(spark, tables_dir, "run_requests"), read_raw_lines(spark, tables_dir), f"{root}/bronze", f"{root}/audit")
+    return spark.read.schema(AUDIT_SCHEMA).parquet(f"{root}/audit")
+
+
 def trusted_gold_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold from history, landed lines and supplied candles that pass every quality rule.
 

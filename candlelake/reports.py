@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.jsonparse import json_object
 from candlelake.functions.timeutil import MS_PER_MINUTE
-from candlelake.operators import candles, feed, fx, landing, quality, series, silver, summary
+from candlelake.operators import candles, context, feed, fx, landing, outliers, quality, series, silver, summary
 from candlelake.operators.flatten import bronze_rows
 from candlelake.plans import requests as req
 from candlelake.plans.bronze_load import previous_hour_loads, replay_end_state
@@ -164,6 +164,12 @@ def feed_silences(spark, tables_dir, threshold_seconds: float = 90.0):
     return series.silences(landing.receipts(_raw(spark, tables_dir)), "stream", "ingestion_time", threshold_seconds)
 
 
+def gap_causes(spark, tables_dir, threshold_seconds: float = 90.0):
+    """Runs of missing candles in the landed data with the feed silences that overlap them."""
+    flat = _flat(spark, tables_dir)
+    return context.gap_causes(flat, feed_silences(spark, tables_dir, threshold_seconds))
+
+
 def out_of_order_arrivals(spark, tables_dir):
     """Per stream and receive day: updates received after a later-stamped update, and the worst delay."""
     return series.out_of_order(_flat(spark, tables_dir))
@@ -213,6 +219,11 @@ def candle_quality_report(spark, tables_dir):
     return quality.quality_report(_bronze(spark, tables_dir))
 
 
+def outlier_prices(spark, tables_dir):
+    """Ticks whose price lies far from the median of the symbol's last hour."""
+    return outliers.outlier_prices(_bronze(spark, tables_dir))
+
+
 def update_monotonicity_violations(spark, tables_dir):
     """Bronze updates whose running candle values go backwards against the previous update."""
     return candles.monotonicity_violations(_bronze(spark, tables_dir))

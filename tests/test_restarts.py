@@ -91,6 +91,20 @@ def test_load_of_missing_hours_fails(spark, tmp_path):
         load_range(_landed(spark, [(_line(_message(0)), "10")]), str(tmp_path / "bronze"), HourRange.parse("2026-03-03", "00", "2026-03-03", "05"))
 
 
+def test_load_of_a_symbol_that_never_landed_fails(spark, tmp_path):
+    """Lines of another symbol, and those of the next hour, do not stand in for the missing ones."""
+    raw = _landed(spark, [(_line(_message(0)), "10"), (_line(_message(70)), "11")])
+    hours = HourRange.parse("2026-03-02", "09", "2026-03-02", "11")
+    with pytest.raises(NoLandedHours, match="DEADUSDK"):
+        load_range(raw, str(tmp_path / "bronze"), hours, symbols=["DEADUSDK"])
+    with pytest.raises(NoLandedHours):
+        load_range(raw, str(tmp_path / "bronze"), HourRange.parse("2026-03-02", "08", "2026-03-02", "10"), symbols=["ORBUSDK"])
+    assert not (tmp_path / "bronze").exists()
+    done = load_range(raw, str(tmp_path / "bronze"), hours, symbols=["ORBUSDK"])
+    assert (done.found_hours, done.missing_hours) == ([START_MS], [START_MS - 3_600_000])
+    assert (done.rows_written, done.partitions_written) == (1, 1)
+
+
 def test_rerun_replaces_rejects_and_keeps_their_text(spark, tmp_path):
     raw = _landed(spark, [(_line(_message(0)), "10"), ("{broken", "10")])
     for _ in range(2):
