@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.timeutil import MS_PER_HOUR, MS_PER_MINUTE
-from candlelake.operators import context, gold, quality, silver
+from candlelake.operators import context, gold, latency, quality, silver
 from candlelake.operators.candles import VALUE_COLUMNS
 from candlelake.operators.flatten import bronze_rows
 from candlelake.operators.landing import flatten_landed, merged_replicas, reject_class
 from candlelake.plans.audit import AUDIT_SCHEMA, audited_loads
 from candlelake.plans.bronze_load import HourRange, landed_hour_bounds, landing_hours_predicate, load_range
 from candlelake.plans.maintenance import build_silver, compact, read_gold, refresh_gold, upsert_silver, write_gold
+from candlelake.plans.sql_access import register_functions, write_gaps
 from candlelake.schemas import BRONZE_COLUMNS, PARTITION_COLUMNS
 from candlelake.session import work_dir
 from candlelake.sources.lake import read_bronze, read_landed_lines, write_landed_lines, write_partitioned
@@ -198,6 +199,32 @@ def activity_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return context.activity(silver_upsert(spark, tables_dir))
 
 
+def stored_latency_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store hourly summaries of the receive delay and answer longer ranges from them."""
+    root = work_dir(spark, "latency-summaries")
+    latency.hourly_summaries(bronze_rows(flatten_landed(read_raw_lines(spark, tables_dir)))).write.partitionBy("date").parquet(root)
+    return latency.summarised_delays(spark.read.schema(latency.SUMMARY_SCHEMA).parquet(root))
+
+
+#: Everything the three table functions return, as one table.
+LAKE_CONTENTS = """
+    SELECT 'candle' AS kind, symbol, interval AS width, kline_start_time_ms AS start_ms, 1L AS candles, close_price AS close FROM candles(NULL, NULL, NULL)
+    UNION ALL SELECT 'gap', symbol, interval, gap_start_ms, missing_candles, NULL FROM gaps(NULL, NULL, NULL)
+    UNION ALL SELECT 'bar', symbol, width, bucket_start_ms, candle_count, close FROM bars(NULL, NULL, NULL)
+"""
+
+
+def sql_lake_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store silver, its gaps and gold, make them callable from SQL, and select all of them in SQL text."""
+    root = work_dir(spark, "sql-access")
+    build_silver(read_table(spark, tables_dir, "bronze_klines"), f"{root}/silver")
+    candles = read_bronze(spark, f"{root}/silver")
+    write_gaps(candles, f"{root}/gaps")
+    write_gold(gold.rollup(candles), f"{root}/gold")
+    register_functions(spark, f"{root}/silver", f"{root}/gaps", f"{root}/gold")
+    return spark.sql(LAKE_CONTENTS)
+
+
 def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every job request as a load of its own and read back the records of how each ended."""
     root = work_dir(spark, "load-audit")
