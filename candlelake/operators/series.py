@@ -14,9 +14,19 @@ def minute_starts(silver: DataFrame) -> DataFrame:
     return silver.where((F.col("interval") == "1m") & (F.pmod("kline_start_time_ms", F.lit(MS_PER_MINUTE)) == 0))
 
 
-def candle_gaps(silver: DataFrame) -> DataFrame:
-    """Every interior run of missing one-minute candles per symbol and interval (silver is unique per key)."""
+def candle_gaps(silver: DataFrame, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Every run of missing one-minute candles per symbol and interval (silver is unique per key).
+
+    Without ``bounds``, only runs between two candles count. With ``bounds``, a half-open range
+    in epoch milliseconds, all minutes of that range are expected of every series in ``silver``,
+    so runs at its edges are reported too, and one that covers it all for a series without candles there.
+    """
     starts = minute_starts(silver).select(*SERIES, "kline_start_time_ms")
+    if bounds:
+        first, end = (-(-ms // MS_PER_MINUTE) * MS_PER_MINUTE for ms in bounds)
+        edges = F.explode(F.array(*[F.lit(ms).cast("long") for ms in (first - MS_PER_MINUTE, end)])).alias("kline_start_time_ms")
+        within = starts.where((F.col("kline_start_time_ms") >= first) & (F.col("kline_start_time_ms") < end))
+        starts = within.unionByName(starts.select(*SERIES).distinct().select(*SERIES, edges))
     prev = previous_value(starts, SERIES, "kline_start_time_ms", MS_PER_DAY, out="_prev")
     gaps = prev.where(F.col("kline_start_time_ms") - F.col("_prev") > MS_PER_MINUTE).select(
         *SERIES,

@@ -52,3 +52,14 @@ def test_halo_windows_match_unbucketed_window(spark):
         vals = [v for kk, tt, v in rows if kk == k and t - window < tt <= t and v is not None]
         want[(k, t)] = sum(vals) if vals else None
     assert got == want
+
+
+def test_gaps_at_the_edges_of_a_range(spark):
+    """Minutes 2, 3 and 6 of one symbol exist, and another one has none in the range."""
+    from candlelake.operators.series import candle_gaps
+
+    minute = 60_000
+    candles = spark.createDataFrame([(s, "1m", m * minute) for s, m in [("A", 2), ("A", 3), ("A", 6), ("A", 50), ("B", 50)]], "symbol string, interval string, kline_start_time_ms long")
+    found = sorted((r.symbol, r.gap_start_ms // minute, r.gap_end_ms // minute, r.missing_candles) for r in candle_gaps(candles, (1, 9 * minute + 1)).collect())
+    assert found == [("A", 1, 1, 1), ("A", 4, 5, 2), ("A", 7, 9, 3), ("B", 1, 9, 9)]
+    assert sorted(r.missing_candles for r in candle_gaps(candles).collect()) == [2, 43]
