@@ -123,40 +123,40 @@ def is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _frequent(texts: DataFrame, lengths: Sequence[int], least: int, pairs: np.ndarray | None = None) -> np.ndarray:
+def _frequent(texts: DataFrame, lengths: Sequence[int], least: int, parts: np.ndarray | None = None, size: int = 0) -> np.ndarray:
     """Filter bits of the fingerprints that occur ``least`` times, among sequences of the given lengths.
 
-    With ``pairs``, the filter of frequent pairs, only sequences made of these are counted.
+    With ``parts``, the filter of frequent sequences of ``size`` words, only sequences made of these are counted.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = Words(*block)
-            if pairs is not None:
-                places = words.sequences(2)
+            if parts is not None:
+                places = words.sequences(size)
                 often = np.zeros(len(words.starts), bool)
-                often[places] = is_set(pairs, words.fingerprints(places, 2))
+                often[places] = is_set(parts, words.fingerprints(places, size))
             for length in lengths:
                 places = words.sequences(length)
-                if pairs is not None:
-                    places = places[np.all([often[places + i] for i in range(length - 1)], axis=0)]
+                if parts is not None:
+                    places = places[np.all([often[places + i] for i in range(length - size + 1)], axis=0)]
                 found, counts = np.unique(words.fingerprints(places, length) >> np.uint64(64 - SENT_BITS), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "n"])
 
     often = texts.mapInArrow(tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     bit = F.shiftright("hash", SENT_BITS - FILTER_BITS) + 1
-    parts = often.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    pages = often.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros((1 << FILTER_BITS - 15, 1 << 12), np.uint8)
-    for part, bits in parts.toLocalIterator():
-        table[part - 1] = np.frombuffer(bits, np.uint8)
+    for page, bits in pages.toLocalIterator():
+        table[page - 1] = np.frombuffer(bits, np.uint8)
     return table.ravel()
 
 
 def frequent_sequences(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """Exact counts of all sequences of up to ``longest`` words that occur ``least`` times in a language.
 
-    Two passes count fingerprints, first of words and pairs, then of longer sequences made of
-    frequent pairs. A third one goes back to the places where frequent fingerprints occur,
+    Three passes count fingerprints: of words, of pairs of frequent words, and of longer sequences made of
+    frequent pairs. A fourth one goes back to the places where frequent fingerprints occur,
     compares the words there, and counts by the text itself, so that colliding
     fingerprints never add up. Only frequent sequences ever become text.
 
@@ -164,8 +164,11 @@ def frequent_sequences(docs: DataFrame, least: int = LEAST, longest: int = LONGE
     each language with zero words has the number of all its words.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)), F.coalesce(F.col("text").cast("binary"), F.lit(b"")))
-    pairs = _frequent(texts, [n for n in (1, 2) if n <= longest], least)
-    known = pairs | _frequent(texts, range(3, longest + 1), least, pairs) if longest > 2 else pairs
+    known = found = _frequent(texts, [1], least)
+    for size, lengths in ((1, range(2, min(longest, 2) + 1)), (2, range(3, longest + 1))):
+        if lengths:
+            found = _frequent(texts, lengths, least, found, size)
+            known = known | found
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
