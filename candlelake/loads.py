@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.functions.timeutil import MS_PER_HOUR, MS_PER_MINUTE
-from candlelake.operators import context, gold, latency, quality, silver
+from candlelake.operators import context, gold, latency, market, quality, series, silver
 from candlelake.operators.candles import VALUE_COLUMNS
 from candlelake.operators.flatten import bronze_rows
 from candlelake.operators.landing import flatten_landed, merged_replicas, reject_class
 from candlelake.plans.audit import AUDIT_SCHEMA, audited_loads
 from candlelake.plans.bronze_load import HourRange, landed_hour_bounds, landing_hours_predicate, load_range
+from candlelake.plans.cycle import run_cycles
 from candlelake.plans.maintenance import build_silver, compact, read_gold, refresh_gold, upsert_silver, write_gold
 from candlelake.plans.sql_access import register_functions, write_gaps
 from candlelake.schemas import BRONZE_COLUMNS, PARTITION_COLUMNS
@@ -187,6 +188,35 @@ def hourly_return_correlations(spark: SparkSession, tables_dir: str) -> DataFram
     return gold.return_correlations(gold_refresh(spark, tables_dir).where("width = '1h'"))
 
 
+def market_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly index of each quote currency, weighted by volume, from the refreshed gold table."""
+    return market.market_index(gold_refresh(spark, tables_dir).where("width = '1h'"))
+
+
+def range_forecast(spark: SparkSession, tables_dir: str, split_ms: int | None = None) -> DataFrame:
+    """How far each symbol's price ranges in an hour, forecast for the latest third of the refreshed gold table."""
+    return market.range_forecasts(gold_refresh(spark, tables_dir).where("width = '1h'"), split_ms)
+
+
+def backfill_fetch_plan(spark: SparkSession, tables_dir: str, from_ms: int | None = None, to_ms: int | None = None, most: int = 1000) -> DataFrame:
+    """Fetches for the candles that neither the upserted silver table nor the supplied candles hold.
+
+    All symbols are wanted from the first to the last stored candle, unless ``from_ms`` and ``to_ms`` say otherwise.
+    """
+    stored = silver_upsert(spark, tables_dir)
+    first, last = series.minute_starts(stored).agg(F.min("kline_start_time_ms"), F.max("kline_start_time_ms")).first()
+    first, last = first if from_ms is None else from_ms, last if to_ms is None else to_ms
+    supplied = silver.closed_candles(read_table(spark, tables_dir, "supplied_klines")).select(*BRONZE_COLUMNS)
+    if first is None or last is None:
+        first, last = 0, -MS_PER_MINUTE  # nothing is stored, so no range is wanted
+    return series.missing_fetches(stored.unionByName(supplied), first, last, most)
+
+
+def hourly_lake_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the lake from empty tables, one cycle for each hour in which lines landed; returns the cycles' records."""
+    return run_cycles(read_raw_lines(spark, tables_dir), work_dir(spark, "lake-cycles"))
+
+
 def candle_market_context(spark: SparkSession, tables_dir: str, market: str = "ORBUSDK") -> DataFrame:
     """Every one-minute candle with the close of ``market`` that was known when it began, and its age."""
     landed = bronze_rows(flatten_landed(read_raw_lines(spark, tables_dir))).select(*BRONZE_COLUMNS)

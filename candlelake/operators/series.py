@@ -41,6 +41,21 @@ def candle_gaps(silver: DataFrame, bounds: tuple[int, int] | None = None) -> Dat
     )
 
 
+def missing_fetches(candles: DataFrame, first_ms: int, last_ms: int, most: int = 1000) -> DataFrame:
+    """Fetches of at most ``most`` candles that would complete every symbol from ``first_ms`` to ``last_ms``, both included.
+
+    Each run of missing one-minute candles is cut from its start. ``place`` says whether the whole run
+    is ``leading`` (begins with the range), ``trailing`` (ends with it) or ``interior``. ``candles`` may repeat keys.
+    """
+    present = minute_starts(candles).select(*SERIES, "kline_start_time_ms").dropna().distinct()
+    runs = candle_gaps(present, (first_ms, last_ms + MS_PER_MINUTE))
+    place = F.when(F.col("gap_start_ms") == first_ms, "leading").when(F.col("gap_end_ms") == last_ms, "trailing").otherwise("interior")
+    step = most * MS_PER_MINUTE
+    starts = F.explode(F.sequence("gap_start_ms", "gap_end_ms", F.lit(step))).alias("start_ms")
+    fetches = runs.select("symbol", starts, "gap_end_ms", place.alias("place")).withColumn("end_ms", F.least("gap_end_ms", F.col("start_ms") + step - MS_PER_MINUTE))
+    return fetches.select("symbol", "start_ms", "end_ms", ((F.col("end_ms") - F.col("start_ms")) / MS_PER_MINUTE + 1).cast("long").alias("candles"), "place")
+
+
 def _day(c: str):
     return F.col(c) - F.pmod(F.col(c), F.lit(MS_PER_DAY))
 
