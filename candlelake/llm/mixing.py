@@ -42,7 +42,10 @@ def route(patterns: dict[tuple, int], quotas: dict, copies: int = MOST_COPIES) -
     """
     need = {s: int(q) for s, q in quotas.items()}
     flow: dict[tuple, dict] = {p: dict.fromkeys(p, 0) for p in patterns}
-    members: dict = {s: [p for p in patterns if s in p] for s in need}
+    members: dict = {s: [] for s in need}
+    for pattern in patterns:
+        for source in pattern:
+            members[source].append(pattern)
     for _ in range(copies):
         for pattern, size in patterns.items():
             spare = size

@@ -71,7 +71,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, least:
     """Lexicon weights and calibration from at most ``rows`` labelled documents, picked by hashed id.
 
     A term's weight is the log odds of its document counts. Of a word and its beginnings
-    only the shortest as telling as the longer ones is kept.
+    only the shortest as telling as the longer ones is kept. Without labels the lexicon is
+    empty and the calibration gives every text a low score.
     """
     chosen = labels.filter("toxic is not null").select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null")
@@ -101,7 +102,9 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, least:
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.float64()), batch.column(1)], ["any", "density", "toxic"])
 
     sample = texts.mapInArrow(measure, "any double, density double, toxic int").toPandas()
-    return weights, _logistic(np.c_[sample["any"], sample["density"], np.ones(len(sample))], sample["toxic"].to_numpy(float))
+    # A clean text without matches is always among the examples, so without labels nothing is called toxic.
+    known = np.c_[sample["any"], sample["density"], np.ones(len(sample))].astype(float)
+    return weights, _logistic(np.r_[known, [features(0.0, 0)]], np.r_[sample["toxic"].to_numpy(float), 0.0])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> list[float]:

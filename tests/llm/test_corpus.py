@@ -179,6 +179,12 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.evidence(toxicity.fold("a trash can"), toxicity.automaton({" tras": 3.0})) == 0
 
 
+def test_without_labels_nothing_is_toxic(spark, docs, empty):
+    weights, beta = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert weights == {} and all(r.score < 0.1 for r in toxicity.toxicity(docs, weights, beta).collect())
+    assert toxicity.toxicity(empty, weights, beta).count() == 0
+
+
 def test_language_fuses_text_and_origin(spark):
     sample = {"en": "the house and the river were quiet that night", "de": "das haus und der fluss waren in der nacht still"}
     known = spark.createDataFrame([(i, t, k) for i in range(20) for k, t in sample.items()], "doc_id int, text string, lang string")
