@@ -1,9 +1,11 @@
 """Streaming jobs: a drained run equals the batch result, and a restart reads only new files."""
 
 import shutil
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from candlelake import streams
 from candlelake.operators.flatten import LINE_STATUS
 from candlelake.operators.landing import flatten_landed
 from candlelake.schemas import BRONZE_COLUMNS, FEED_SCHEMA, RAW_LINES_SCHEMA
@@ -85,3 +87,17 @@ def test_results_do_not_depend_on_case_sensitivity(spark, data_root):
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
     assert base == other
+
+
+def _feed_in_parts(spark, folder):
+    """A feed table stored as a folder of several files. Its messages are made up for the test."""
+    start = datetime(2026, 3, 2, 9, tzinfo=timezone.utc)
+    rows = [("c1", start + timedelta(minutes=i), "ausdk@kline_1m", '{"e":"kline","s":"AUSDK"}' if i else "{cut") for i in (0, 1, 2, 5, 6)]
+    feed = spark.createDataFrame(rows, "conn_id string, recv_time timestamp, stream string, message string").select(*FEED_SCHEMA.names)
+    feed.repartition(3).write.parquet(f"{folder}/feed_messages.parquet")
+
+
+def test_feed_stored_as_a_folder_is_landed(spark, tmp_path):
+    _feed_in_parts(spark, tmp_path)
+    landed = streams.kline_feed_landing(spark, str(tmp_path)).orderBy("ingestion_time").collect()
+    assert [(r.symbol, r.ingestion_time.timestamp() % 3600 // 60) for r in landed] == [("AUSDK", m) for m in (1, 2, 5, 6)]
