@@ -101,3 +101,13 @@ def test_feed_stored_as_a_folder_is_landed(spark, tmp_path):
     _feed_in_parts(spark, tmp_path)
     landed = streams.kline_feed_landing(spark, str(tmp_path)).orderBy("ingestion_time").collect()
     assert [(r.symbol, r.ingestion_time.timestamp() % 3600 // 60) for r in landed] == [("AUSDK", m) for m in (1, 2, 5, 6)]
+
+
+def test_feed_stored_as_a_folder_is_watched_for_silences(spark, tmp_path):
+    _feed_in_parts(spark, tmp_path)
+    assert [r.silence_seconds for r in streams.stream_feed_silences(spark, str(tmp_path)).collect()] == [180.0]
+
+
+def test_feed_without_messages_has_no_silences(spark, tmp_path):
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    assert streams.stream_feed_silences(spark, str(tmp_path)).collect() == []
