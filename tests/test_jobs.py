@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from candlelake import loads
 from candlelake.functions.timeutil import MS_PER_HOUR
 from candlelake.plans.bronze_load import HourRange, load_range
 from candlelake.plans.maintenance import build_silver, compact, upsert_silver
@@ -180,3 +181,11 @@ def test_coverage_reports_missing_hours_and_all_missing_requests(spark):
         (2, 0): (False, True), (2, 1): (False, True),
         (3, 18): (False, True),
     }
+
+
+@pytest.mark.parametrize(("job", "files_a_day"), [(loads.silver_upsert, 1), (loads.gold_refresh, 3), (loads.landed_gold_bars, 3)])
+def test_tables_of_a_job_have_few_files_a_day(spark, data_root, job, files_a_day):
+    """Silver and gold that a job keeps for itself are stored by day, not by symbol and hour."""
+    stored = job(spark, f"{data_root}/sf0.001")
+    days = stored.select("date" if "date" in stored.columns else F.to_date("bucket_start")).distinct().count()
+    assert 0 < len(stored.inputFiles()) <= files_a_day * days
