@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from candlelake.functions.jsonparse import read_lines
 from candlelake.operators.flatten import flatten_lines
-from candlelake.operators.landing import envelope_fields, ingestion_times, payload_cast_summary
+from candlelake.operators.landing import envelope_fields, ingestion_times, payload_cast_summary, payload_fields
 
 # Made-up landed lines for the tests; keys that differ only by case carry different values.
 BASE_KLINE = '"t":1704132000000,"T":1704132059999,"s":"BTCUSDT","i":"1m","f":100,"L":104,"o":"42000.10","h":"42010.00","l":"41990.50","c":"42005.25","v":"1.5","q":"63003.75","V":"0.5","Q":"21001.25","n":5,"x":true'
@@ -119,3 +120,28 @@ def test_payload_cast_summary_counts(spark):
     assert len(out) == 15
     assert out["o"] == (2, 1) and out["n"] == (1, 0) and out["E"] == (2, 0)
 
+
+
+# A made-up candle update with its keys in the venue's order.
+AS_SENT = line('"t":1704132000000,"T":1704132059999,"s":"BTCUSDT","i":"1m","f":100,"L":104,"o":"42000.10","c":"42005.25","h":"42010.00","l":"41990.50","v":"1.5","n":5,"x":true,"q":"63003.75","V":"0.5","Q":"21001.25","B":"0"')
+
+
+def test_updates_as_sent_need_no_variant(spark):
+    irregular = [
+        AS_SENT.replace('"n":5', '"n":5,"n":5'), AS_SENT + "}", AS_SENT[:-1], AS_SENT.replace('"n":5', '"n":"5"'),
+        AS_SENT.replace('"42000.10"', "12345678901.123456785"), AS_SENT.replace('"x":true', '"x":null'), AS_SENT.replace('"B":"0"', '"B":"0","new":1'),
+    ]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([AS_SENT, *irregular])], "id int, value string")
+    read = sorted(read_lines(df, "value", df.id).selectExpr("id", "_line is not null", "_v is not null").collect())
+    assert [tuple(r) for r in read] == [(0, True, False), (1, False, False), (2, False, False), (3, False, False), *[(i, False, True) for i in range(4, 8)]]
+    sent, other_order = flat(spark, [AS_SENT, line()])
+    assert sent == other_order
+    assert flat(spark, [irregular[4]])[0].open_price == Decimal("12345678901.12345679")
+
+
+def test_payload_fields_count_updates_as_sent_with_all_others(spark):
+    values = [AS_SENT, AS_SENT.replace('"e":"kline",', ""), AS_SENT.replace('"n":5', '"n":"5"'), line(payload_extra='"zz":{"deep":[1,2]},'), AS_SENT + "}"]
+    found = {(r.path, r.type): r["rows"] for r in payload_fields(spark.createDataFrame([(v,) for v in values], "value string")).collect()}
+    assert found["/k", "object"] == 4 and found["/k/n", "number"] == 3 and found["/k/n", "string"] == 1
+    assert found["/e", "string"] == 2 and found["/E", "number"] == 3 and found["/k/B", "string"] == 3 and found["/k/x", "boolean"] == 4
+    assert found["/zz", "object"] == 1 and found["/zz/deep", "array"] == 1 and len(found) == 24
