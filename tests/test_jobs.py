@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlelake import loads
 from candlelake.functions.timeutil import MS_PER_HOUR
-from candlelake.plans.bronze_load import HourRange, load_range
+from candlelake.plans.bronze_load import HourRange, candidates, load_range
 from candlelake.plans.maintenance import build_silver, compact, upsert_silver
 from candlelake.plans.requests import overlaps, run_plan
 from candlelake.schemas import BRONZE_COLUMNS, RUN_REQUESTS_SCHEMA
@@ -189,3 +189,8 @@ def test_tables_of_a_job_have_few_files_a_day(spark, data_root, job, files_a_day
     stored = job(spark, f"{data_root}/sf0.001")
     days = stored.select("date" if "date" in stored.columns else F.to_date("bucket_start")).distinct().count()
     assert 0 < len(stored.inputFiles()) <= files_a_day * days
+
+
+def test_only_rejects_keep_their_text(spark, raw):
+    rows = candidates(raw, HourRange(T18, T18 + 2 * MS_PER_HOUR)).collect()
+    assert len(rows) == 4 and [r.value for r in rows if r.value is not None] == ["{truncated"]
